@@ -77,48 +77,72 @@ def staged_names(staged: DataFrame, tables: list[str] | None = None) -> DataFram
     )
 
 
-def number_in_order(df: DataFrame, order_col: str, id_col: str, start: Column) -> DataFrame:
-    """Give each row ``start + rank`` in ascending ``order_col`` (values unique).
-
-    Rows are range-partitioned by the order column; each partition numbers its
-    own rows and adds the row count of all earlier partitions. The partitioned
-    rows are checkpointed so that recomputation after a lost executor sees the
-    same partitions.
+def number_in_order(df: DataFrame, group_col: str, order_col: str, id_col: str, starts: dict[str, int]) -> DataFrame:
+    """Give each row ``starts[group] + rank`` in ascending ``order_col`` within its group.
+
+    Values of ``order_col`` are unique within a group. Rows are range-partitioned
+    by (group, value); each partition numbers its own rows and adds the count of
+    the group's rows in earlier partitions. The partitioned rows are
+    checkpointed so that recomputation after a lost executor sees the same
+    partitions and therefore the same ids.
     """
-    parted = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    parted = (
+        df.repartitionByRange(group_col, order_col)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = parted.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group_col, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = parted.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(order_col))
     )
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    start_map = F.create_map(*[x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))])
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (start + F.col("_offset") + F.col("_local")).cast("long"))
+        local.join(F.broadcast(offsets), [group_col, "_part"])
+        .withColumn(id_col, (start_map[F.col(group_col)] + F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_offset", "_local")
     )
 
 
+def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> DataFrame:
+    """New ``(lookup, name, id)`` rows for all lookups at once.
+
+    ``names`` holds distinct ``(lookup, name)`` candidates. A name already in
+    its lookup is dropped; the rest get ids after the lookup's largest id, in
+    code-point order of the names.
+    """
+    known = None
+    starts: dict[str, int] = {}
+    for table, frame in existing.items():
+        lk = LOOKUPS[table]
+        part = frame.select(F.lit(table).alias("lookup"), F.col(lk.name_col).alias("name"))
+        known = part if known is None else known.unionByName(part)
+    # The largest id of every lookup in one small aggregate; lookups are dimension-sized.
+    maxima = None
+    for table, frame in existing.items():
+        part = frame.agg(F.lit(table).alias("lookup"), F.max(LOOKUPS[table].id_col).cast("long").alias("m"))
+        maxima = part if maxima is None else maxima.unionByName(part)
+    for row in maxima.collect():
+        starts[row["lookup"]] = row["m"] or 0
+    fresh = names.join(known, ["lookup", "name"], "left_anti")
+    return number_in_order(fresh, "lookup", "name", "id", starts)
+
+
 def new_lookup_rows(names: DataFrame, existing: DataFrame, lookup: Lookup) -> DataFrame:
-    """Rows a lookup gains: unseen names with ids after the largest existing id.
+    """Rows one lookup gains: unseen names with ids after the largest existing id.
 
     ``names`` holds the candidate names in a column called ``name``.
     """
-    fresh = names.select(F.col("name").alias(lookup.name_col)).join(
-        existing.select(lookup.name_col), lookup.name_col, "left_anti"
-    )
-    # The largest id is one scalar; the lookup it comes from is dimension-sized.
-    start = existing.agg(F.max(lookup.id_col)).first()[0] or 0
-    numbered = number_in_order(fresh, lookup.name_col, lookup.id_col, F.lit(start))
-    return numbered.select(lookup.id_col, lookup.name_col)
+    tagged = names.select(F.lit(lookup.table).alias("lookup"), "name")
+    fresh = new_lookup_names(tagged, {lookup.table: existing})
+    return fresh.select(F.col("id").alias(lookup.id_col), F.col("name").alias(lookup.name_col))
 
 
 def extend_lookup(staged: DataFrame, existing: DataFrame, table: str) -> DataFrame:
     """The lookup after a load: existing rows unchanged plus the new names."""
     lookup = LOOKUPS[table]
-    names = staged_names(staged, [table])
+    names = staged_names(staged, [table]).select("name")
     return existing.select(lookup.id_col, lookup.name_col).unionByName(new_lookup_rows(names, existing, lookup))
 
 
@@ -202,12 +226,13 @@ def core_deltas(staged: DataFrame, core: dict[str, DataFrame]) -> dict[str, Data
     come from that shared frame. Facts and events are resolved against the
     lookups as extended by the same load.
     """
-    names = staged_names(staged)
+    fresh = new_lookup_names(staged_names(staged), {t: core[t] for t in LOOKUPS})
     deltas: dict[str, DataFrame] = {}
     extended: dict[str, DataFrame] = {}
     for table, lookup in LOOKUPS.items():
-        mine = names.where(F.col("lookup") == F.lit(table)).select("name")
-        deltas[table] = new_lookup_rows(mine, core[table], lookup)
+        deltas[table] = fresh.where(F.col("lookup") == F.lit(table)).select(
+            F.col("id").alias(lookup.id_col), F.col("name").alias(lookup.name_col)
+        )
         extended[table] = core[table].select(lookup.id_col, lookup.name_col).unionByName(deltas[table])
     deltas["customers"] = new_customers(staged, core["customers"])
     deltas["bookings"] = new_bookings(staged, core["bookings"], extended)

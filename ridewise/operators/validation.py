@@ -46,8 +46,33 @@ def require_columns(columns: Sequence[str]) -> None:
         raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{missing}")
 
 
+_NUMBER_INPUTS = sorted(set(COMPLETED_FIELDS + RATING_FIELDS + NON_NEGATIVE_FIELDS))
+_FLAG_INPUTS = ["cancelled_rides_by_customer", "cancelled_rides_by_driver", "incomplete_rides"]
+
+
+def with_parsed_inputs(df: DataFrame) -> DataFrame:
+    """Add each parsed number, flag and the completed-status test once, as helper columns.
+
+    Rules refer to the helpers, so every raw value is parsed a single time per
+    row however many rules read it.
+    """
+    helpers = {f"_num_{c}": parse_number(F.col(c)) for c in _NUMBER_INPUTS if c in df.columns}
+    helpers.update({f"_set_{c}": flag_is_set(F.col(c)) for c in _FLAG_INPUTS if c in df.columns})
+    if "booking_status" in df.columns:
+        helpers["_completed"] = F.lower(strip_text(F.col("booking_status"))) == F.lit("completed")
+    return df.withColumns(helpers)
+
+
+def drop_parsed_inputs(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_num_", "_set_")) or c == "_completed"])
+
+
+def _num(name: str) -> Column:
+    return F.col(f"_num_{name}")
+
+
 def _flag(columns: Sequence[str], name: str) -> Column:
-    return flag_is_set(F.col(name)) if name in columns else F.lit(False)
+    return F.col(f"_set_{name}") if name in columns else F.lit(False)
 
 
 def not_null_rule(columns: Sequence[str]) -> list[Column]:
@@ -60,9 +85,9 @@ def not_null_rule(columns: Sequence[str]) -> list[Column]:
 def completed_fields_rule(columns: Sequence[str]) -> list[Column]:
     if "booking_status" not in columns:
         return []
-    completed = F.lower(strip_text(F.col("booking_status"))) == F.lit("completed")
+    completed = F.col("_completed")
     return [
-        F.when(completed & parse_number(F.col(c)).isNull(), F.lit(COMPLETED_FIELD_REASON.format(col=HEADER_OF[c])))
+        F.when(completed & _num(c).isNull(), F.lit(COMPLETED_FIELD_REASON.format(col=HEADER_OF[c])))
         for c in COMPLETED_FIELDS if c in columns
     ]
 
@@ -71,14 +96,14 @@ def rating_range_rule(columns: Sequence[str]) -> list[Column]:
     out = []
     for c in RATING_FIELDS:
         if c in columns:
-            value = parse_number(F.col(c))
+            value = _num(c)
             out.append(F.when((value < 1) | (value > 5), F.lit(RATING_RANGE_REASON.format(col=HEADER_OF[c]))))
     return out
 
 
 def non_negative_rule(columns: Sequence[str]) -> list[Column]:
     return [
-        F.when(parse_number(F.col(c)) < 0, F.lit(NEGATIVE_REASON.format(col=HEADER_OF[c])))
+        F.when(_num(c) < 0, F.lit(NEGATIVE_REASON.format(col=HEADER_OF[c])))
         for c in NON_NEGATIVE_FIELDS if c in columns
     ]
 
@@ -133,8 +158,9 @@ def rule_reason(df: DataFrame, rule: str) -> Column:
 
 def flag_rule(df: DataFrame, rule: str, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """The rows that break one rule, with that rule's reason."""
+    parsed = with_parsed_inputs(df)
     return (
-        df.select(*keep, rule_reason(df, rule).alias("reason"))
+        parsed.select(*keep, rule_reason(df, rule).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -150,12 +176,14 @@ def validate(
     One projection computes every rule, so the check is a single narrow stage.
     """
     require_columns(df.columns)
+    parsed = with_parsed_inputs(df)
     parts: list[Column] = []
     for rule in RULES.values():
         parts.extend(rule(df.columns))
     parts.extend(F.when(pred, F.lit(reason)) for pred, reason in extra_rules)
     reason = _joined(parts)
-    return df.withColumn("reject_reason", reason).withColumn("is_valid", F.col("reject_reason").isNull())
+    annotated = parsed.withColumn("reject_reason", reason)
+    return drop_parsed_inputs(annotated).withColumn("is_valid", F.col("reject_reason").isNull())
 
 
 def split_valid(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
