@@ -246,6 +246,47 @@ def stage_to_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(list(added.items()), "table_name string, new_rows long")
 
 
+def _accounting(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    """Rows read, rejected, deduplicated and loaded per value of ``key``.
+
+    One aggregate over the annotated feed and one over the kept rows, joined
+    on the key; both are small (one row per batch or file).
+    """
+    annotated = annotate(_feed(spark, tables_dir))
+    totals = annotated.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rows_rejected")
+    )
+    kept = staged_rows(annotated).groupBy(key).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    joined = totals.join(kept, key, "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
+    return joined.select(
+        key, "rows_read", "rows_rejected",
+        (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_loaded")).alias("rows_deduplicated"),
+        "rows_loaded",
+    ).orderBy(key)
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row accounting per delivered batch, batches taken in delivery order."""
+    return _accounting(spark, tables_dir, "batch_seq")
+
+
+def quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row accounting per delivered file for one run over the whole feed."""
+    return _accounting(spark, tables_dir, "file_name")
+
+
+def incremental_core_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed batch by batch into a copy-on-write core; table sizes afterwards.
+
+    See ``ridewise.plans.incremental`` for how batches are tracked.
+    """
+    from ridewise.plans.incremental import load_batches
+    store = TableStore(spark, new_work_dir(spark, "incremental"), base_dir=tables_dir)
+    load_batches(store, _feed(spark, tables_dir))
+    rows = [(t, store.read(t).count()) for t in CORE_LOAD_ORDER]
+    return spark.createDataFrame(rows, "table_name string, total_rows long")
+
+
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.integrity_audit(_core(spark, tables_dir))
 

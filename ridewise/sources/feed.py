@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,22 +143,47 @@ def parse_json_records(df: DataFrame, record_col: str = "record") -> DataFrame:
     )
 
 
+def line_numbers(df: DataFrame, file_col: str, block_col: str, row_col: str) -> DataFrame:
+    """Replace split-local positions by exact 1-based line numbers within each file.
+
+    ``block_col`` is the byte offset of the row's split and ``row_col`` an id
+    that increases row by row within a split. Line numbers come from per-split
+    row counts and their running sums per file: a small table with one row per
+    split, so no file's rows are ever gathered in one task.
+    """
+    splits = df.groupBy(file_col, block_col).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(row_col).alias("_first")
+    )
+    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        file_col, block_col, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    return (
+        df.join(F.broadcast(splits), [file_col, block_col])
+        .withColumn("line_no", (F.col("_before") + F.col(row_col) - F.col("_first") + 1).cast("long"))
+        .drop(block_col, row_col, "_first", "_before")
+    )
+
+
 def scan_jsonl(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read JSON-lines feed files into raw feed rows plus ``_parsed``.
+    """Read JSON-lines feed files into raw feed rows plus ``_parsed`` and ``_record``.
 
-    Lines are read as text, so one bad line never hides the others; positions
-    are as in ``scan_csv``.
+    Lines are read as text, so one bad line never hides the others.
+    ``line_no`` is the exact 1-based line within the file and ``batch_seq``
+    the file's rank in path order. Blank lines are skipped.
     """
     lines = spark.read.text(list(paths))
     order_map = _file_order(lines)
     text = lines.select(
         F.col("_metadata.file_path").alias("file_name"),
-        _line_position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("record"),
     )
+    text = line_numbers(text, "file_name", "_block", "_row")
     text = text.where(F.length(F.btrim(F.col("record"))) > 0)
     text = text.withColumn("batch_seq", order_map[_norm_path(F.col("file_name"))])
-    return parse_json_records(text)
+    return parse_json_records(text.select("file_name", "line_no", "batch_seq", "record"))
 
 
 def _line_position(block_start: Column, row_id: Column) -> Column:
