@@ -77,15 +77,26 @@ def staged_names(staged: DataFrame, tables: list[str] | None = None) -> DataFram
     )
 
 
+# Up to this many new names are numbered by one window sort; beyond it the
+# numbering is spread over range partitions.
+SINGLE_TASK_NUMBERING_LIMIT = 200_000
+
+
 def number_in_order(df: DataFrame, group_col: str, order_col: str, id_col: str, starts: dict[str, int]) -> DataFrame:
     """Give each row ``starts[group] + rank`` in ascending ``order_col`` within its group.
 
-    Values of ``order_col`` are unique within a group. Rows are range-partitioned
-    by (group, value); each partition numbers its own rows and adds the count of
-    the group's rows in earlier partitions. The partitioned rows are
-    checkpointed so that recomputation after a lost executor sees the same
-    partitions and therefore the same ids.
+    Values of ``order_col`` are unique within a group, so the ids depend only on
+    the set of rows, never on partitioning. The rows are counted first: a set
+    known to be small is ranked by one window sort per group. A larger set is
+    range-partitioned by (group, value); each partition numbers its own rows
+    and adds the count of the group's rows in earlier partitions. Those
+    partitioned rows are checkpointed so that recomputation after a lost
+    executor sees the same partitions and therefore the same ids.
     """
+    start_map = F.create_map(*[x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))])
+    if df.count() <= SINGLE_TASK_NUMBERING_LIMIT:
+        rank = F.row_number().over(Window.partitionBy(group_col).orderBy(order_col))
+        return df.withColumn(id_col, (start_map[F.col(group_col)] + rank).cast("long"))
     parted = (
         df.repartitionByRange(group_col, order_col)
         .withColumn("_part", F.spark_partition_id())
@@ -97,7 +108,6 @@ def number_in_order(df: DataFrame, group_col: str, order_col: str, id_col: str,
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(order_col))
     )
-    start_map = F.create_map(*[x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))])
     return (
         local.join(F.broadcast(offsets), [group_col, "_part"])
         .withColumn(id_col, (start_map[F.col(group_col)] + F.col("_offset") + F.col("_local")).cast("long"))
@@ -125,7 +135,7 @@ def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> DataFr
         maxima = part if maxima is None else maxima.unionByName(part)
     for row in maxima.collect():
         starts[row["lookup"]] = row["m"] or 0
-    fresh = names.join(known, ["lookup", "name"], "left_anti")
+    fresh = names.join(known, ["lookup", "name"], "left_anti").persist()
     return number_in_order(fresh, "lookup", "name", "id", starts)
 
 

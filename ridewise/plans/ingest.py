@@ -19,6 +19,7 @@ from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
 from ridewise.operators.validation import validate
 from ridewise.plans.core_load import transfer_to_core
+from ridewise.plans.steps import step
 from ridewise.schemas import FEED_COLUMNS, MALFORMED_JSON_REASON, REJECT_SOURCE_NAME, STAGED_SCHEMA
 from ridewise.sources.tables import TableStore
 
@@ -83,23 +84,27 @@ def ingest(
     load_time = F.localtimestamp() if load_time is None else load_time
     annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = annotated.agg(
-            F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
-        ).first()
-        rejects = reject_records(annotated, source_name).select(
-            F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
-        )
-        base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
-        store.append("rejects", rejects.select(
-            (F.lit(base_id + 1) + F.col("_seq")).alias("reject_id"), "source_name", "raw_record",
-            "reject_reason", load_time.alias("ingestion_ts"),
-        ), run_id)
-        store.append("staging", staged_rows(annotated).withColumn("ingestion_ts", load_time), run_id)
+        with step("validate"):
+            totals = annotated.agg(
+                F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
+            ).first()
+        with step("rejects"):
+            rejects = reject_records(annotated, source_name).select(
+                F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
+            )
+            base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
+            store.append("rejects", rejects.select(
+                (F.lit(base_id + 1) + F.col("_seq")).alias("reject_id"), "source_name", "raw_record",
+                "reject_reason", load_time.alias("ingestion_ts"),
+            ), run_id)
+        with step("staging"):
+            store.append("staging", staged_rows(annotated).withColumn("ingestion_ts", load_time), run_id)
     finally:
         annotated.unpersist()
     staged = store.read_load("staging", run_id)
     loaded = staged.count()
-    transfer_to_core(store, staged, run_id)
+    with step("core transfer"):
+        transfer_to_core(store, staged, run_id, count=False)
     read, rejected = int(totals["read"]), int(totals["rejected"])
     summary = spark.createDataFrame(
         [(run_id, read, rejected, read - rejected - loaded, loaded)],

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewise.schemas import CORE_SCHEMAS, OTHER_SCHEMAS, RAW_FEED_SCHEMA
@@ -100,6 +101,13 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
+    def read_except(self, name: str, load_id: str) -> DataFrame:
+        """The table without load ``load_id``: what earlier loads left, for a retried load."""
+        df = self.read(name)
+        if not df.inputFiles():
+            return df
+        return df.where(~F.col("_metadata.file_path").contains(f"/{load_id}/")).select(*self.schema(name).fieldNames())
+
     def read_load(self, name: str, load_id: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.load_dir(name, load_id))
 
