@@ -287,6 +287,14 @@ def incremental_core_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, total_rows long")
 
 
+def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the five report families; one row per report (or failed family) with its row count."""
+    from ridewise.plans.report_suite import run_report_suite
+    suite = run_report_suite(_core(spark, tables_dir))
+    rows = [(name, status, n) for name, (status, n) in suite.summary().items()]
+    return spark.createDataFrame(rows, "report string, status string, rows long")
+
+
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.integrity_audit(_core(spark, tables_dir))
 

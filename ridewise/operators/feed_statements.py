@@ -349,3 +349,5 @@ STREAMING_MONTHLY_REVENUE_SQL = (
     f"coalesce(sum(booking_value::DECIMAL(38,6))::DOUBLE, 0.0) AS revenue FROM staged "
     f"WHERE booking_date IS NOT NULL GROUP BY 1"
 )
+
+SCAN_CSV_FEED_SQL = RAW_CTE.split(" AS (", 1)[1][:-1].replace("SELECT file_name, line_no, batch_seq, ", "SELECT ", 1)
