@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from ridewise.schemas import NULL_TOKENS, WHITESPACE
 
-# Runs of letters and runs of anything else; title case works run by run.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
-
-
 def null_if_token(col: Column) -> Column:
     """NULL when the value is exactly one of the CSV null tokens."""
     return F.when(~col.isin(NULL_TOKENS), col)
@@ -30,15 +26,22 @@ def standardize_id(col: Column) -> Column:
     return strip_text(F.translate(strip_text(col), '"', ""))
 
 
+# A private-use character marks word starts inserted by ``title_case``.
+_WORD_MARK = "\ue000"
+
+
 def title_case(col: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
     Any non-letter starts a new word, so ``sector 29a`` becomes ``Sector 29A``
-    and ``e-bike`` becomes ``E-Bike``; ``initcap`` would only split on spaces.
+    and ``e-bike`` becomes ``E-Bike``; ``initcap`` alone only starts words after
+    a space. A marker and a space are put after every non-letter, ``initcap``
+    capitalises the letter that follows each space, and the markers with their
+    spaces are removed again. All steps are built-in, code-generated
+    expressions.
     """
-    runs = F.regexp_extract_all(col, F.lit(_LETTER_RUNS), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.left(r, F.lit(1))), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.array_join(cased, "")
+    marked = F.regexp_replace(F.lower(col), r"(\P{L})", "$1" + _WORD_MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
 
 
 def standardize_category(col: Column) -> Column:

@@ -19,7 +19,7 @@ from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
 from ridewise.operators.validation import validate
 from ridewise.plans.core_load import transfer_to_core
-from ridewise.plans.steps import step
+from ridewise.plans.steps import run_concurrently, step
 from ridewise.schemas import FEED_COLUMNS, MALFORMED_JSON_REASON, REJECT_SOURCE_NAME, STAGED_SCHEMA
 from ridewise.sources.tables import TableStore
 
@@ -88,17 +88,21 @@ def ingest(
             totals = annotated.agg(
                 F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
             ).first()
-        with step("rejects"):
-            rejects = reject_records(annotated, source_name).select(
-                F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
-            )
-            base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
-            store.append("rejects", rejects.select(
-                (F.lit(base_id + 1) + F.col("_seq")).alias("reject_id"), "source_name", "raw_record",
-                "reject_reason", load_time.alias("ingestion_ts"),
-            ), run_id)
-        with step("staging"):
-            store.append("staging", staged_rows(annotated).withColumn("ingestion_ts", load_time), run_id)
+        rejects = reject_records(annotated, source_name).select(
+            F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
+        )
+        base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
+        rejects = rejects.select(
+            (F.lit(base_id + 1) + F.col("_seq")).alias("reject_id"), "source_name", "raw_record",
+            "reject_reason", load_time.alias("ingestion_ts"),
+        )
+        staging = staged_rows(annotated).withColumn("ingestion_ts", load_time)
+        # Quarantine and staging read the same persisted rows and are written side by side.
+        with step("rejects and staging"):
+            run_concurrently({
+                "rejects": lambda: store.append("rejects", rejects, run_id),
+                "staging": lambda: store.append("staging", staging, run_id),
+            })
     finally:
         annotated.unpersist()
     staged = store.read_load("staging", run_id)
