@@ -29,9 +29,22 @@ def null_tokens_to_null(df: DataFrame, columns: Sequence[str] = FEED_FIELDS) ->
     return df.withColumns({c: null_if_token(F.col(c)) for c in columns if c in df.columns})
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    Feed parsing is CPU-heavy per row; a small table stored as one row group
+    would otherwise run it in a single task. Inputs that already have at
+    least as many splits as slots, as any large input does, are unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of feed rows (position columns plus raw text) as raw rows."""
-    return null_tokens_to_null(spark.read.schema(RAW_FEED_SCHEMA).parquet(path))
+    return null_tokens_to_null(spread(spark.read.schema(RAW_FEED_SCHEMA).parquet(path)))
 
 
 def _field_for_header(header: str) -> str:
@@ -64,6 +77,7 @@ def scan_csv(
     paths: Sequence[str],
     multiline: bool = False,
     check_required: bool = True,
+    header_check: str = "all_files",
 ) -> DataFrame:
     """Read headered CSV feed files into raw feed rows.
 
@@ -77,7 +91,24 @@ def scan_csv(
 
     A file without one of the six required columns fails the scan before any
     row is read.
+
+    ``header_check="all_files"`` reads the header line of every file up front
+    (one job over the first split of each file), so files may differ in their
+    columns. ``"first_file"`` reads only the first file's header line and
+    requires every other file to carry the same header; Spark checks each
+    file's header while reading its rows and fails the read on a mismatch.
+    It saves a pass over the data when all files share one layout.
     """
+    if header_check == "first_file":
+        first = sorted(paths)[0]
+        header = spark.read.option("header", True).option("escape", '"').csv(first).columns
+        fields = [_field_for_header(h) for h in header]
+        if check_required:
+            missing = missing_required_columns(fields)
+            if missing:
+                raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{missing} in {first}")
+        return _read_csv_group(spark, list(paths), header, _rank_map(sorted(_norm_path(p) for p in
+                               spark.read.text(list(paths)).inputFiles())), multiline, enforce=False)
     headers = csv_headers(spark, paths)
     if check_required:
         for path, header in sorted(headers.items()):
@@ -88,35 +119,42 @@ def scan_csv(
     for path, header in headers.items():
         groups.setdefault(tuple(header), []).append(path)
     order_map = _rank_map(sorted(headers))
-    frames = []
-    for header, files in groups.items():
-        fields = [_field_for_header(h) for h in header]
-        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
-            .csv(files)
-        )
-        # Position: file, split start, then the row's increasing id inside the split.
-        df = df.select(
-            *[F.col(f"`{h}`").alias(name) for h, name in zip(header, fields)],
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-        frames.append(df.select(
-            "file_name",
-            _line_position(F.col("_block"), F.col("_row")).alias("line_no"),
-            order_map[_norm_path(F.col("file_name"))].alias("batch_seq"),
-            *[F.col(c) if c in fields else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS],
-        ))
+    frames = [_read_csv_group(spark, files, list(header), order_map, multiline) for header, files in groups.items()]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)
-    return null_tokens_to_null(out)
+    return out
+
+
+def _read_csv_group(
+    spark: SparkSession, files: list[str], header: list[str], order_map: Column, multiline: bool,
+    enforce: bool = True,
+) -> DataFrame:
+    """Read CSV files sharing one header into raw feed rows with positions."""
+    fields = [_field_for_header(h) for h in header]
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("mode", "PERMISSIVE")
+        .option("enforceSchema", enforce)
+        .csv(files)
+    )
+    # Position: file, split start, then the row's increasing id inside the split.
+    df = df.select(
+        *[F.col(f"`{h}`").alias(name) for h, name in zip(header, fields)],
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    return null_tokens_to_null(df.select(
+        "file_name",
+        _line_position(F.col("_block"), F.col("_row")).alias("line_no"),
+        order_map[_norm_path(F.col("file_name"))].alias("batch_seq"),
+        *[F.col(c) if c in fields else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS],
+    ))
 
 
 def json_field(record_map: Column, header: str) -> Column:

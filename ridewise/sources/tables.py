@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewise.operators.cleaning import conform
 from ridewise.schemas import CORE_SCHEMAS, OTHER_SCHEMAS, RAW_FEED_SCHEMA
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {**CORE_SCHEMAS, **OTHER_SCHEMAS, "ride_feed": RAW_FEED_SCHEMA}
@@ -117,11 +118,12 @@ class TableStore:
     def append(self, name: str, df: DataFrame, load_id: str) -> bool:
         """Write ``df`` as load ``load_id`` of the table unless that load already finished.
 
-        Returns True when it wrote. The write replaces any partial output of an
-        earlier failed attempt at the same load.
+        Returns True when it wrote. Rows are conformed to the table's schema first:
+        absent columns load as NULL, extra columns are dropped and values are
+        cast leniently. The write replaces any partial output of an earlier
+        failed attempt at the same load.
         """
         if self.has_load(name, load_id):
             return False
-        columns = self.schema(name).fieldNames()
-        df.select(*columns).write.mode("overwrite").parquet(self.load_dir(name, load_id))
+        conform(df, self.schema(name)).write.mode("overwrite").parquet(self.load_dir(name, load_id))
         return True
