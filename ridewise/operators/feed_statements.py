@@ -351,3 +351,11 @@ STREAMING_MONTHLY_REVENUE_SQL = (
 )
 
 SCAN_CSV_FEED_SQL = RAW_CTE.split(" AS (", 1)[1][:-1].replace("SELECT file_name, line_no, batch_seq, ", "SELECT ", 1)
+
+# Table sizes after loading every batch: the given rows plus what one full transfer adds.
+CORE_TOTALS_AFTER_LOAD_SQL = f"WITH added AS MATERIALIZED ({STAGE_TO_CORE_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) + "
+    f"(SELECT new_rows FROM added WHERE table_name = '{t}') AS total_rows"
+    for t in ["booking_statuses", "vehicle_types", "locations", "payment_methods", "cancellation_reasons",
+              "incomplete_reasons", "customers", "bookings", "cancellations", "incomplete_rides"]
+)
