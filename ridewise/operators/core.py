@@ -82,21 +82,30 @@ def staged_names(staged: DataFrame, tables: list[str] | None = None) -> DataFram
 SINGLE_TASK_NUMBERING_LIMIT = 200_000
 
 
-def number_in_order(df: DataFrame, group_col: str, order_col: str, id_col: str, starts: dict[str, int]) -> DataFrame:
-    """Give each row ``starts[group] + rank`` in ascending ``order_col`` within its group.
-
-    Values of ``order_col`` are unique within a group, so the ids depend only on
-    the set of rows, never on partitioning. The rows are counted first: a set
-    known to be small is ranked by one window sort per group. A larger set is
-    range-partitioned by (group, value); each partition numbers its own rows
-    and adds the count of the group's rows in earlier partitions. Those
+def number_in_order(
+    df: DataFrame, group_col: str, order_col: str, id_col: str, starts: DataFrame, n_rows: int | None = None
+) -> DataFrame:
+    """Give each row ``start + rank`` in ascending ``order_col`` within its group.
+
+    ``starts`` holds one row per group (``group_col``, ``_start``); it is as
+    small as the number of groups and joined by broadcast. Values of
+    ``order_col`` are unique within a group, so the ids depend only on the set
+    of rows, never on partitioning. A set known to be small (``n_rows``,
+    counted when not given) is ranked by one window sort per group. A larger
+    set is range-partitioned by (group, value); each partition numbers its own
+    rows and adds the count of the group's rows in earlier partitions. Those
     partitioned rows are checkpointed so that recomputation after a lost
     executor sees the same partitions and therefore the same ids.
     """
-    start_map = F.create_map(*[x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))])
-    if df.count() <= SINGLE_TASK_NUMBERING_LIMIT:
+    n_rows = df.count() if n_rows is None else n_rows
+    start = F.coalesce(F.col("_start"), F.lit(0))
+    if n_rows <= SINGLE_TASK_NUMBERING_LIMIT:
         rank = F.row_number().over(Window.partitionBy(group_col).orderBy(order_col))
-        return df.withColumn(id_col, (start_map[F.col(group_col)] + rank).cast("long"))
+        return (
+            df.join(F.broadcast(starts), group_col, "left")
+            .withColumn(id_col, (start + rank).cast("long"))
+            .drop("_start")
+        )
     parted = (
         df.repartitionByRange(group_col, order_col)
         .withColumn("_part", F.spark_partition_id())
@@ -110,33 +119,32 @@ def number_in_order(df: DataFrame, group_col: str, order_col: str, id_col: str,
     )
     return (
         local.join(F.broadcast(offsets), [group_col, "_part"])
-        .withColumn(id_col, (start_map[F.col(group_col)] + F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_offset", "_local")
+        .join(F.broadcast(starts), group_col, "left")
+        .withColumn(id_col, (start + F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_offset", "_local", "_start")
     )
 
 
-def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> DataFrame:
-    """New ``(lookup, name, id)`` rows for all lookups at once.
+def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """New ``(lookup, name, id)`` rows for all lookups at once, and their count per lookup.
 
     ``names`` holds distinct ``(lookup, name)`` candidates. A name already in
     its lookup is dropped; the rest get ids after the lookup's largest id, in
-    code-point order of the names.
+    code-point order of the names. One job counts the new names per lookup;
+    the largest ids stay a six-row frame joined by broadcast.
     """
     known = None
-    starts: dict[str, int] = {}
+    starts = None
     for table, frame in existing.items():
         lk = LOOKUPS[table]
         part = frame.select(F.lit(table).alias("lookup"), F.col(lk.name_col).alias("name"))
         known = part if known is None else known.unionByName(part)
-    # The largest id of every lookup in one small aggregate; lookups are dimension-sized.
-    maxima = None
-    for table, frame in existing.items():
-        part = frame.agg(F.lit(table).alias("lookup"), F.max(LOOKUPS[table].id_col).cast("long").alias("m"))
-        maxima = part if maxima is None else maxima.unionByName(part)
-    for row in maxima.collect():
-        starts[row["lookup"]] = row["m"] or 0
+        top = frame.agg(F.lit(table).alias("lookup"), F.max(lk.id_col).cast("long").alias("_start"))
+        starts = top if starts is None else starts.unionByName(top)
     fresh = names.join(known, ["lookup", "name"], "left_anti").persist()
-    return number_in_order(fresh, "lookup", "name", "id", starts)
+    per_lookup = {r["lookup"]: r["n"] for r in fresh.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    numbered = number_in_order(fresh, "lookup", "name", "id", starts, n_rows=sum(per_lookup.values()))
+    return numbered, per_lookup
 
 
 def new_lookup_rows(names: DataFrame, existing: DataFrame, lookup: Lookup) -> DataFrame:
@@ -145,7 +153,7 @@ def new_lookup_rows(names: DataFrame, existing: DataFrame, lookup: Lookup) -> Da
     ``names`` holds the candidate names in a column called ``name``.
     """
     tagged = names.select(F.lit(lookup.table).alias("lookup"), "name")
-    fresh = new_lookup_names(tagged, {lookup.table: existing})
+    fresh, _ = new_lookup_names(tagged, {lookup.table: existing})
     return fresh.select(F.col("id").alias(lookup.id_col), F.col("name").alias(lookup.name_col))
 
 
@@ -236,7 +244,7 @@ def core_deltas(staged: DataFrame, core: dict[str, DataFrame]) -> dict[str, Data
     come from that shared frame. Facts and events are resolved against the
     lookups as extended by the same load.
     """
-    fresh = new_lookup_names(staged_names(staged), {t: core[t] for t in LOOKUPS})
+    fresh, _ = new_lookup_names(staged_names(staged), {t: core[t] for t in LOOKUPS})
     deltas: dict[str, DataFrame] = {}
     extended: dict[str, DataFrame] = {}
     for table, lookup in LOOKUPS.items():
