@@ -86,8 +86,8 @@ def scan_csv(
     group and aligned by name; a missing optional column reads as NULL. Quotes
     are unescaped by doubling, blank lines are skipped and short lines are
     NULL-padded. Position columns: ``file_name`` (the file's path), ``batch_seq``
-    (the file's rank in path order) and ``line_no`` (an increasing position
-    within the file, in line order).
+    (the file's rank in path order) and ``line_no`` (the 1-based number of the
+    data row within its file).
 
     A file without one of the six required columns fails the scan before any
     row is read.
@@ -149,9 +149,10 @@ def _read_csv_group(
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
+    df = line_numbers(df, "file_name", "_block", "_row")
     return null_tokens_to_null(df.select(
         "file_name",
-        _line_position(F.col("_block"), F.col("_row")).alias("line_no"),
+        "line_no",
         order_map[_norm_path(F.col("file_name"))].alias("batch_seq"),
         *[F.col(c) if c in fields else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS],
     ))
@@ -224,15 +225,6 @@ def scan_jsonl(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return parse_json_records(text.select("file_name", "line_no", "batch_seq", "record"))
 
 
-def _line_position(block_start: Column, row_id: Column) -> Column:
-    """Increasing position of a line within its file.
-
-    The split's byte offset orders splits of one file; the low 33 bits of
-    ``monotonically_increasing_id`` count rows within a task in read order.
-    """
-    return block_start * F.lit(1 << 26) + row_id.bitwiseAND(F.lit((1 << 33) - 1))
-
-
 def _norm_path(col_or_str):
     """Local-file URIs come as ``file:/x`` from metadata and ``file:///x`` from listings."""
     if isinstance(col_or_str, str):

@@ -57,13 +57,27 @@ def test_csv_scan_tokens_quotes_and_blank_lines(spark, tmp_path):
         encoding="utf-8",
     )
     rows = scan_csv(spark, [str(path)]).orderBy("line_no").collect()
-    assert len(rows) == 2
+    assert [r["line_no"] for r in rows] == [1, 2]
     assert rows[0]["booking_id"] == '"CNR1"'
     assert rows[0]["avg_vtat"] is None and rows[0]["avg_ctat"] is None
     assert rows[0]["ride_distance"] == " null "
     assert rows[1]["customer_id"] is None and rows[1]["payment_method"] is None
 
 
+def test_csv_row_numbers_are_exact_across_splits(spark, tmp_path):
+    path = tmp_path / "big.csv"
+    write_csv(path, [["2024-01-01", "10:00:00", f"B{i}", "Completed", "C1", "auto"] + [""] * 15
+                     for i in range(3000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = scan_csv(spark, [str(path)])
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r["line_no"], r["booking_id"]) for r in df.select("line_no", "booking_id").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((i + 1, f"B{i}") for i in range(3000))
+
+
 def test_csv_missing_required_header_fails(spark, tmp_path):
     path = tmp_path / "bad.csv"
     write_csv(path, [["1"]], headers=["Booking ID"])
