@@ -85,6 +85,18 @@ def test_csv_missing_required_header_fails(spark, tmp_path):
         scan_csv(spark, [str(path)])
 
 
+def test_ingest_with_shared_header_names_missing_columns(spark, tmp_path, small_dir):
+    good = tmp_path / "rides_1.csv"
+    write_csv(good, [[ride("G1")[h] for h in HEADERS]])
+    bad = tmp_path / "rides_2.csv"
+    write_csv(bad, [["B1", "2024-01-01"]], headers=["Booking ID", "Date"])
+    store = TableStore(spark, str(tmp_path / "wh"), base_dir=small_dir)
+    raw = scan_csv(spark, [str(good), str(bad)], header_check="first_file")
+    with pytest.raises(ValueError, match="Missing required columns"):
+        ingest(raw, store)
+    assert store.read("staging").count() == 0 and store.read("rejects").count() == 0
+
+
 def test_scan_by_extension_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="File not found"):
         scan_by_extension(spark, str(tmp_path / "nope.csv"))
