@@ -19,7 +19,14 @@ from ridewise.functions import (
     standardize_id,
     strip_text,
 )
-from ridewise.schemas import CATEGORY_FIELDS, FEED_FIELDS, FLAG_FIELDS, ID_FIELDS, NUMERIC_FIELDS
+from ridewise.schemas import CATEGORY_FIELDS, FEED_FIELDS, FIELD_OF_HEADER, FLAG_FIELDS, ID_FIELDS, NUMERIC_FIELDS
+
+
+def rename_columns(df: DataFrame) -> DataFrame:
+    """Rename raw feed headers (any case) to staging names; other columns keep their names."""
+    renames = {c: FIELD_OF_HEADER[c.strip().lower()] for c in df.columns
+               if c.strip().lower() in FIELD_OF_HEADER and FIELD_OF_HEADER[c.strip().lower()] != c}
+    return df.withColumnsRenamed(renames) if renames else df
 
 
 def clean_column(name: str) -> Column:
@@ -66,7 +73,12 @@ def parse_datetime(df: DataFrame) -> DataFrame:
 
 
 def clean_feed(df: DataFrame) -> DataFrame:
-    """Every feed column cleaned; other string columns stripped; no row dropped."""
+    """Every feed column cleaned; other string columns stripped; no row dropped.
+
+    Raw headers are renamed to staging names first, so a frame read with the
+    feed's own headers can be cleaned directly.
+    """
+    df = rename_columns(df)
     changes = {n: clean_column(n) for n in FEED_FIELDS if n in df.columns}
     extra_text = [
         f.name for f in df.schema.fields

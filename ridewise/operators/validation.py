@@ -174,7 +174,11 @@ def validate(
     ``extra_rules`` are ``(predicate, reason)`` pairs appended after the
     built-in rules, so a team can add checks without editing this module.
     One projection computes every rule, so the check is a single narrow stage.
+    Raw feed headers are accepted and renamed to staging names first.
     """
+    from ridewise.operators.cleaning import rename_columns
+
+    df = rename_columns(df)
     require_columns(df.columns)
     parsed = with_parsed_inputs(df)
     parts: list[Column] = []

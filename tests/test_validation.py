@@ -117,3 +117,16 @@ def test_extra_rules_append_reasons(spark):
     df = frame(spark, {"vehicle_type": "Rocket"}, {})
     out = validate(df, extra_rules=[(F.col("vehicle_type") == "Rocket", "Unknown vehicle")])
     assert [r["reject_reason"] for r in out.orderBy("line_no").collect()] == ["Unknown vehicle", None]
+
+
+def test_raw_headers_are_accepted(spark):
+    df = spark.createDataFrame(
+        [("1", "10", "Car", "completed", "2024-01-01", "10:00", None, "5", "late")],
+        "`Booking ID` string, `Customer ID` string, `Vehicle Type` string, `Booking Status` string, "
+        "`Date` string, `Time` string, `Booking Value` string, `Ride Distance` string, "
+        "`Reason for cancelling by Customer` string",
+    )
+    out = validate(df).first()
+    assert out["reject_reason"] == (
+        "Booking Value required for completed rides; Customer cancellation reason provided but flag not set"
+    )
