@@ -250,3 +250,15 @@ def test_report_suite_isolates_failures(spark, small_dir):
     suite = run_report_suite(tables, families)
     assert "broken" in suite.errors and suite.rows["total_bookings"] == 1
     assert set(suite.results) >= {"revenue_by_vehicle", "correlation_matrix", "avg_incomplete_value"}
+
+
+def test_command_line_ingests_and_reports(spark, tmp_path, small_dir, capsys):
+    from ridewise.plans.cli import main
+    path = tmp_path / "rides_9.csv"
+    write_csv(path, [[ride("CLI1")[h] for h in HEADERS], [ride("CLI2", value="-1")[h] for h in HEADERS]])
+    code = main(["--file", str(path), "--warehouse", str(tmp_path / "wh"), "--base", small_dir, "--analyze"])
+    out = capsys.readouterr().out
+    assert code == 0
+    first = json.loads(out.splitlines()[0])
+    assert first["ingest"] == {"rows_read": 2, "rows_rejected": 1, "rows_deduplicated": 0, "rows_loaded": 1}
+    assert '"total_bookings"' in out.splitlines()[1]
