@@ -3,8 +3,9 @@
 Checks are named ``table.column:kind`` and count offending rows:
 ``duplicate`` (rows whose non-NULL value occurs more than once), ``null``,
 ``orphan`` (a non-NULL reference without a match), ``domain`` and
-``too_long``. Checks on one table share one aggregation pass; references are
-resolved with left joins against the distinct keys of the referenced table.
+``too_long``. Null, domain and length checks on one table share one aggregation pass;
+references are counted per value before they are matched against the
+distinct keys of the referenced table, so skewed references stay cheap.
 """
 
 from __future__ import annotations
@@ -78,19 +79,26 @@ def _duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
     return _long_form(wide, [name])
 
 
-def _row_checks(table: str, df: DataFrame, core: dict[str, DataFrame]) -> DataFrame:
-    """Null, orphan, domain and length checks of one table in one pass."""
+def _orphans(df: DataFrame, table: str, column: str, ref: DataFrame, ref_col: str) -> DataFrame:
+    """Rows whose non-NULL reference has no match.
+
+    References are counted per value first, so a value held by a large share
+    of the rows (one customer, one status) becomes a single row before the
+    join; the join then pairs distinct values only.
+    """
+    name = f"{table}.{column}:orphan"
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    keys = ref.select(F.col(ref_col).alias(column)).where(F.col(column).isNotNull()).distinct()
+    unmatched = counts.join(keys, column, "left_anti")
+    return _long_form(unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name)), [name])
+
+
+def _row_checks(table: str, df: DataFrame) -> DataFrame:
+    """Null, domain and length checks of one table in one pass."""
     checks: dict[str, Column] = {}
     joined = df
     for col in {KEY_COLUMNS[table], NAME_COLUMNS.get(table)} - {None}:
         checks[f"{table}.{col}:null"] = F.count(F.when(F.col(col).isNull(), 1))
-    for (tab, col), (ref, ref_col) in REFERENCES.items():
-        if tab != table:
-            continue
-        flag = f"_has_{col}"
-        keys = core[ref].select(F.col(ref_col).alias(f"_ref_{col}")).distinct().withColumn(flag, F.lit(True))
-        joined = joined.join(keys, joined[col] == keys[f"_ref_{col}"], "left").drop(f"_ref_{col}")
-        checks[f"{table}.{col}:orphan"] = F.count(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), 1))
     for (tab, col), limit in MAX_LENGTHS.items():
         if tab == table:
             checks[f"{table}.{col}:too_long"] = F.count(F.when(F.length(col) > limit, 1))
@@ -109,5 +117,8 @@ def integrity_audit(core: dict[str, DataFrame]) -> DataFrame:
         parts.append(_duplicates(df, table, key))
         if table in NAME_COLUMNS:
             parts.append(_duplicates(df, table, NAME_COLUMNS[table]))
-        parts.append(_row_checks(table, df, core))
+        parts.append(_row_checks(table, df))
+        for (tab, col), (ref, ref_col) in REFERENCES.items():
+            if tab == table:
+                parts.append(_orphans(df, table, col, core[ref], ref_col))
     return reduce(DataFrame.unionByName, parts).orderBy("check_name")

@@ -115,3 +115,26 @@ def test_approximate_reports_stay_in_bounds(spark, small_dir):
             pos = math.ceil(qq * n)
             ok = [vals[i - 1] for i in range(1, n + 1) if abs(i - pos) <= 0.01 * n + 1]
             assert got in ok
+
+
+def test_integrity_audit_counts_each_violation(spark):
+    from ridewise.operators.audit import integrity_audit
+    from ridewise.schemas import CORE_LOAD_ORDER
+    core = {t: spark.createDataFrame([], CORE_SCHEMAS[t]) for t in CORE_LOAD_ORDER}
+    core["booking_statuses"] = lookup(spark, "booking_statuses", [(1, "Completed"), (1, "Completed"), (2, None)])
+    core["customers"] = spark.createDataFrame([("C",)], CORE_SCHEMAS["customers"])
+    core["bookings"] = bookings(spark, [{"status_id": 1}, {"status_id": 9}, {"status_id": 9, "customer_id": "X" * 25}])
+    core["cancellations"] = spark.createDataFrame(
+        [("B0", "CUSTOMER", 1), ("B7", "RIDER", 1), ("B0", "DRIVER", None)], CORE_SCHEMAS["cancellations"])
+    got = {r.check_name: r.violations for r in integrity_audit(core).collect()}
+    assert got["booking_statuses.status_id:duplicate"] == 2
+    assert got["booking_statuses.status_name:duplicate"] == 2
+    assert got["booking_statuses.status_name:null"] == 1
+    assert got["bookings.status_id:orphan"] == 2
+    assert got["bookings.customer_id:orphan"] == 1
+    assert got["bookings.customer_id:too_long"] == 1
+    assert got["cancellations.booking_id:orphan"] == 1
+    assert got["cancellations.booking_id:duplicate"] == 2
+    assert got["cancellations.cancelled_by:domain"] == 1
+    assert got["cancellations.reason_id:orphan"] == 2
+    assert sum(1 for _ in got) == 54
