@@ -388,6 +388,12 @@ def approx_distance_quantiles(spark, tables_dir):
     return reports.approx_distance_quantiles(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "vehicle_types"))
 
 
+def cancellation_rate_by_location(spark, tables_dir):
+    return reports.cancellation_rate_by_location(
+        _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "locations"), _t(spark, tables_dir, "cancellations")
+    )
+
+
 def customer_booking_summary(spark, tables_dir):
     return reports.customer_booking_summary(
         _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "bookings"),

@@ -502,3 +502,44 @@ SELECT coalesce(k.customer_id, per.customer_id) AS customer_id,
 FROM (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) k
 FULL OUTER JOIN per ON k.customer_id = per.customer_id
 """
+
+
+def cancellation_rate_by_location(
+    bookings: DataFrame, locations: DataFrame, cancellations: DataFrame
+) -> DataFrame:
+    """Per pickup location: bookings, cancellations by each party and the cancelled share.
+
+    Each booking has at most one cancellation, so the left join keeps one row
+    per booking; counts are partial-aggregated per location before the
+    shuffle, so a dominant location stays cheap. Bookings without a known
+    pickup location are left out. Ordered by cancelled share, highest first.
+    """
+    events = cancellations.select("booking_id", "cancelled_by")
+    rows = (
+        bookings.select("booking_id", "pickup_location_id")
+        .join(locations.select(F.col("location_id").alias("pickup_location_id"), "location_name"),
+              "pickup_location_id")
+        .join(events, "booking_id", "left")
+    )
+    per = rows.groupBy("location_name").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count(F.when(F.col("cancelled_by") == "CUSTOMER", 1)).alias("customer_cancellations"),
+        F.count(F.when(F.col("cancelled_by") == "DRIVER", 1)).alias("driver_cancellations"),
+    )
+    return per.withColumn(
+        "cancelled_pct",
+        F.lit(100.0) * (F.col("customer_cancellations") + F.col("driver_cancellations")) / F.col("bookings"),
+    ).orderBy(F.desc("cancelled_pct"), F.asc("location_name"))
+
+
+CANCELLATION_RATE_BY_LOCATION_SQL = """
+SELECT location_name, bookings, customer_cancellations, driver_cancellations,
+       100.0::DOUBLE * (customer_cancellations + driver_cancellations) / bookings AS cancelled_pct
+FROM (SELECT l.location_name, count(*) AS bookings,
+             count(CASE WHEN c.cancelled_by = 'CUSTOMER' THEN 1 END) AS customer_cancellations,
+             count(CASE WHEN c.cancelled_by = 'DRIVER' THEN 1 END) AS driver_cancellations
+      FROM bookings b JOIN locations l ON b.pickup_location_id = l.location_id
+      LEFT JOIN cancellations c ON b.booking_id = c.booking_id
+      GROUP BY l.location_name)
+ORDER BY cancelled_pct DESC, location_name
+"""
