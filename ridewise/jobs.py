@@ -394,6 +394,10 @@ def cancellation_rate_by_location(spark, tables_dir):
     )
 
 
+def customer_repeat_rate(spark, tables_dir):
+    return reports.customer_repeat_rate(_t(spark, tables_dir, "bookings"))
+
+
 def customer_booking_summary(spark, tables_dir):
     return reports.customer_booking_summary(
         _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "bookings"),

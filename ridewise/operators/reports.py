@@ -543,3 +543,39 @@ FROM (SELECT l.location_name, count(*) AS bookings,
       GROUP BY l.location_name)
 ORDER BY cancelled_pct DESC, location_name
 """
+
+
+def customer_repeat_rate(bookings: DataFrame) -> DataFrame:
+    """Per booking month: distinct customers, those who had booked in an earlier month, and their share.
+
+    Bookings are first reduced to distinct (customer, month) pairs and to each
+    customer's first month, both by partial aggregation, so a customer with a
+    large share of the bookings contributes one row per month to the join.
+    Bookings without a date are left out.
+    """
+    dated = bookings.where(F.col("booking_date").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "customer_id", F.trunc("booking_date", "month").alias("month_start")
+    )
+    active = dated.distinct()
+    first = dated.groupBy("customer_id").agg(F.min("month_start").alias("first_month"))
+    per = active.join(first, "customer_id").groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("first_month") < F.col("month_start"), 1)).alias("returning_customers"),
+    )
+    return per.withColumn(
+        "returning_pct", F.lit(100.0) * F.col("returning_customers") / F.col("customers")
+    ).orderBy("month_start")
+
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH dated AS (SELECT customer_id, date_trunc('month', booking_date)::DATE AS month_start
+               FROM bookings WHERE booking_date IS NOT NULL AND customer_id IS NOT NULL),
+first AS (SELECT customer_id, min(month_start) AS first_month FROM dated GROUP BY customer_id),
+per AS (SELECT a.month_start, count(*) AS customers,
+               count(CASE WHEN f.first_month < a.month_start THEN 1 END) AS returning_customers
+        FROM (SELECT DISTINCT customer_id, month_start FROM dated) a JOIN first f ON a.customer_id = f.customer_id
+        GROUP BY a.month_start)
+SELECT month_start, customers, returning_customers,
+       100.0::DOUBLE * returning_customers / customers AS returning_pct
+FROM per ORDER BY month_start
+"""

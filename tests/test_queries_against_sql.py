@@ -34,6 +34,7 @@ CASES = {
     "distance_buckets_dense": (jobs.distance_buckets_dense, reports.DISTANCE_BUCKETS_DENSE_SQL),
     "customer_booking_summary": (jobs.customer_booking_summary, reports.CUSTOMER_BOOKING_SUMMARY_SQL),
     "cancellation_rate_by_location": (jobs.cancellation_rate_by_location, reports.CANCELLATION_RATE_BY_LOCATION_SQL),
+    "customer_repeat_rate": (jobs.customer_repeat_rate, reports.CUSTOMER_REPEAT_RATE_SQL),
     "filtered_bookings": (jobs.filtered_bookings, VIEW_SQL),
     "date_bounds": (jobs.date_bounds, dashboard.DATE_BOUNDS_SQL),
     "filter_options": (jobs.filter_options, dashboard.FILTER_OPTIONS_SQL),
