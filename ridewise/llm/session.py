@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.sources.tables import work_root
+from ridewise.sources.tables import new_work_dir, work_root
 
 #: Bytes of one Arrow batch handed to a Python worker; a single longer row still travels whole.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -44,3 +44,10 @@ def share_of_id(*columns: str) -> Column:
 def text_column(docs: DataFrame) -> Column:
     """The text of each row, empty where null."""
     return F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back: later steps don't repeat its work, even after a loss."""
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
