@@ -7,8 +7,10 @@ pair's similarity once chance agreement is taken out. Pairs that may reach the
 threshold are confirmed on their full sets.
 
 Large groups of near copies never expand into all pairs. First, every member is
-compared with a pivot of its bands, and components join; only members that are
-still apart from others in a band are then compared with each of those.
+compared with a pivot of its bands, and components join. Members still apart from
+others in a band are then paired by their rarest shingles: a pair can only reach the
+threshold if it meets early enough in that order, which rules out loose copies of
+one text that differ too much from each other.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.llm.components import components
@@ -32,6 +34,7 @@ MINIMA = BANDS * ROWS
 LOW_BITS = 4
 #: How far an estimate may fall below the threshold: six standard deviations at 0.75.
 MARGIN = 0.25
+#: How often members are compared with a pivot of each band before the rest is compared exactly.
 PIVOT_PASSES = 2
 #: Bytes kept of each shingle's hash.
 HASH_BYTES = 6
@@ -123,14 +126,45 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, n_shingles long, node binary, bands array<long>, signature array<long>, shingles binary")
 
 
+def hashes(data: bytes) -> np.ndarray:
+    """The hashes of a stored shingle set."""
+    out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view(np.int64).ravel()
+
+
+def rare_shingle_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, root, shingles) with different roots that can be ``percent`` percent similar.
+
+    With all sets in one order, rarest shingles first, the place of the first shared
+    shingle bounds how many can be shared from there on.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, data in zip(*(batch.column(c).to_pylist() for c in ("node", "root", "shingles"))):
+                found = hashes(data)
+                yield pa.RecordBatch.from_pydict({
+                    "node": pa.array([node] * len(found), pa.binary()), "root": pa.array([root] * len(found), pa.binary()),
+                    "n": np.full(len(found), len(found)), "shingle": found})
+
+    shingles = nodes.select("node", "root", "shingles").mapInArrow(spread, "node binary, root binary, n long, shingle long")
+    shingles = stored(shingles, "apart")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+    rarest = Window.partitionBy("node").orderBy(F.coalesce("rows", F.lit(1)), "shingle")
+    early = (shingles.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
+             .where(f"rows > 1 AND 100 * (n - place + 1) >= {percent} * n"))
+    early = stored(early.select("node", "root", "n", "shingle", "place"), "early")
+    x = early.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "place")))
+    y = early.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "place")))
+    reach = f"{100 + percent} * (least(n_a - place_a, n_b - place_b) + 1) >= {percent} * (n_a + n_b)"
+    return (x.join(y, "shingle").where(f"node_a < node_b AND root_a <> root_b AND {reach}")
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
 
-    def hashes(data: bytes) -> np.ndarray:
-        out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-        out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-        return out.view(np.uint64).ravel()
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -145,6 +179,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a binary, b binary")
 
 
+def merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components of the links (a, b) together with those found before."""
+    if roots is not None:
+        links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    return components(links)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` percent.
 
@@ -170,29 +211,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
         return (pairs.distinct().join(x, "a").join(y, "b").select("a", "b", estimate("x", "y").alias("similarity"))
                 .where(F.col("similarity") >= percent / 100 - MARGIN))
 
+    def placed() -> DataFrame:
+        """Every member of a band with the root of its component so far."""
+        if roots is None:
+            return members.withColumn("root", F.col("node"))
+        return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
     roots = None
-    for step in range(PIVOT_PASSES + 1):
-        placed = members.withColumn("root", F.col("node"))
-        if roots is not None:
-            placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        if step < PIVOT_PASSES:
-            order = F.xxhash64("node", F.lit(step))
-            pivots = placed.groupBy("key").agg(F.min(F.struct(order, "node", "root")).alias("pivot"))
-            pairs = (placed.join(pivots, "key").where("root <> pivot.root")
-                     .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")))
-            pairs = (likely(pairs).groupBy("a").agg(F.max(F.struct("similarity", "b")).alias("best"))
-                     .select("a", "best.b"))
-        else:
-            split = (placed.groupBy("key").agg(F.mode("root").alias("main"), F.min("root").alias("low"),
-                                               F.max("root").alias("high")).where("low <> high").select("key", "main"))
-            apart = placed.join(split, "key")
-            rest = apart.where("root <> main").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            every = apart.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"), "main")
-            pairs = likely(rest.join(every, "key").where("root_a <> root_b AND (root_b = main OR a < b)").select("a", "b"))
-        links = confirmed(pairs, sets, percent)
-        if roots is not None:
-            links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = components(stored(links, "links"))
+    for step in range(PIVOT_PASSES):
+        order = F.xxhash64("node", F.lit(step))
+        pivots = placed().groupBy("key").agg(F.min(F.struct(order, "node", "root")).alias("pivot"))
+        pairs = likely(placed().join(pivots, "key").where("root <> pivot.root")
+                       .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")))
+        best = pairs.groupBy("a").agg(F.max(F.struct("similarity", "b")).alias("best")).select("a", "best.b")
+        roots = merged(roots, stored(confirmed(best, sets, percent), "links"))
+
+    split = placed().groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = placed().join(split.select("key"), "key").select("node", "root").distinct()
+    pairs = likely(rare_shingle_pairs(apart.join(sets, "node"), percent))
+    roots = merged(roots, stored(confirmed(pairs, sets, percent), "links"))
 
     firsts = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
     firsts = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
