@@ -146,7 +146,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
             .mapInArrow(describe, "doc_id long, quality int, statistics binary").dropDuplicates().collect())
     rows.sort(key=lambda r: (r.doc_id, bytes(r.statistics)))
-    x = np.array([np.frombuffer(r.statistics) for r in rows]).reshape(len(rows), -1)
+    x = np.array([np.frombuffer(r.statistics) for r in rows]).reshape(-1, 2 * KINDS + 10)
     return BoostedTrees(x, np.array([r.quality for r in rows], np.float64))
 
 

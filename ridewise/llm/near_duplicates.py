@@ -119,11 +119,11 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
             kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "n_shingles", "node", "bands", "signature", "shingles"])
+                [batch.column("doc_id"), batch.column("text_key"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                names=["doc_id", "text_key", "n_shingles", "node", "bands", "signature", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column(docs)).mapInArrow(
-        run, "doc_id long, n_shingles long, node binary, bands array<long>, signature array<long>, shingles binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column(docs), F.xxhash64(text_column(docs)).alias("text_key")).mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, node binary, bands array<long>, signature array<long>, shingles binary")
 
 
 def hashes(data: bytes) -> np.ndarray:
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Returns a
     row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links), kept (doc_id is component_id) and
-    component, equal for all rows of a group. Null or empty texts link with nothing
+    component, equal for all rows of a group, and text_key, a hash of the text. Null or empty texts link with nothing
     and have no component. Rows sharing a doc_id are compared by their own texts;
     other columns are ignored.
     """
@@ -236,8 +236,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     groups = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
     answer = firsts.join(groups, "root").select("node", "component_id", F.hex("root").alias("component"))
     return (
-        rows.select("doc_id", "n_shingles", "node").join(answer, "node", "left")
+        rows.select("doc_id", "text_key", "n_shingles", "node").join(answer, "node", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
-                "component")
+                "component", "text_key")
     )
