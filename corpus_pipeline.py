@@ -12,7 +12,7 @@ from ridewise.llm.boosted_quality import score_quality
 from ridewise.llm.linear_language import UNKNOWN, identify_languages
 from ridewise.llm.near_duplicates import near_duplicates
 from ridewise.llm.pseudonyms import pseudonymise
-from ridewise.llm.session import stored
+from ridewise.llm.session import stored, text_column
 
 #: A language below this score is not recognised.
 LANGUAGE_SCORE = 0.5
@@ -34,8 +34,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Of rows that share that id within a group, one stays.
     """
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "leftanti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    gone = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id"), "text_key").distinct()
+    same_row = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64(text_column(docs)) == F.col("text_key"))
+    return docs.join(gone, same_row, "leftanti").dropDuplicates(["doc_id", "text"])
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

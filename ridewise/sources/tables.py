@@ -86,6 +86,12 @@ class TableStore:
     def load_dir(self, name: str, load_id: str) -> str:
         return f"{self.table_dir(name)}/{load_id}"
 
+    def finished_loads(self, name: str) -> list[str]:
+        """Folders of the table's loads that were written to the end; what a broken load left is not among them."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(name)}/*/_SUCCESS")
+        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [mark.getPath().getParent().toString() for mark in files.globStatus(marks) or []]
+
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
@@ -96,8 +102,7 @@ class TableStore:
             base = table_path(self.base_dir, name)
             if path_exists(self.spark, base):
                 paths.append(base)
-        if path_exists(self.spark, self.table_dir(name)):
-            paths.append(f"{self.table_dir(name)}/*")
+        paths += self.finished_loads(name)
         if not paths:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
