@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.llm.session import stored
 
 
+def pairs(*ways: tuple[str, str]) -> Column:
+    """One row (a, b) for each of the given pairs of columns, in a single pass over the table."""
+    return F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ways)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) but the roots; a root is its component's smallest node.
 
@@ -17,16 +22,13 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        both = edges.union(edges.select("b", "a"))
+        both = edges.select(pairs(("a", "b"), ("b", "a")))
         smallest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # A node without a larger neighbour keeps its links through the neighbours' own steps.
-        large = large.where("a <> b").distinct()
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(smallest, "a")
-        edges = stored(
-            small.select("a", F.col("m").alias("b")).union(small.where("b <> m").select(F.col("b"), F.col("m")))
-            .distinct(), "components")
+        small = large.join(smallest, "a").select(pairs(("a", "m"), ("b", "m")))
+        edges = stored(small.where("a <> b").distinct(), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
