@@ -28,7 +28,7 @@ from ridewise.operators.dedup import DELIVERY_ORDER, drop_seen, keep_first
 from ridewise.plans.core_load import transfer_to_core
 from ridewise.plans.ingest import annotate, reject_records, staged_rows
 from ridewise.schemas import CATEGORY_FIELDS, CORE_LOAD_ORDER, FLAG_FIELDS, NUMERIC_FIELDS
-from ridewise.sources.feed import parse_json_records, read_feed_table, spread
+from ridewise.sources.feed import parse_json_records, read_feed_table
 from ridewise.sources.tables import TableStore, new_work_dir, read_table, table_path
 
 # Parameters of the dashboard's sample filter.
@@ -185,7 +185,7 @@ def cross_source_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Order: batch, then CSV before JSON lines, then line.
     """
     csv_rows = annotate(_feed(spark, tables_dir)).withColumn("source", F.lit("csv"))
-    jsonl = parse_json_records(spread(_t(spark, tables_dir, "ride_feed_jsonl"))).where(F.col("_parsed"))
+    jsonl = parse_json_records(_t(spark, tables_dir, "ride_feed_jsonl")).where(F.col("_parsed"))
     json_rows = annotate(jsonl.drop("_parsed", "_record")).withColumn("source", F.lit("jsonl"))
     cols = ["file_name", "line_no", "batch_seq", "source", "booking_id"]
     both = csv_rows.where("is_valid").select(*cols).unionByName(json_rows.where("is_valid").select(*cols))
@@ -288,11 +288,9 @@ def incremental_core_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the five report families; one row per report (or failed family) with its row count."""
+    """Run the five report families; one row per report with its figures, or per failed family."""
     from ridewise.plans.report_suite import run_report_suite
-    suite = run_report_suite(_core(spark, tables_dir))
-    rows = [(name, status, n) for name, (status, n) in suite.summary().items()]
-    return spark.createDataFrame(rows, "report string, status string, rows long")
+    return run_report_suite(_core(spark, tables_dir)).table(spark)
 
 
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.schemas import CORE_SCHEMAS
+from ridewise.sources.tables import work_root
 
 
 @dataclass(frozen=True)
@@ -77,40 +78,25 @@ def staged_names(staged: DataFrame, tables: list[str] | None = None) -> DataFram
     )
 
 
-# Up to this many new names are numbered by one window sort; beyond it the
-# numbering is spread over range partitions.
-SINGLE_TASK_NUMBERING_LIMIT = 200_000
+def in_ranges(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` range-partitioned by ``columns``, with each row's partition number in ``_part``.
+
+    The rows are checkpointed, so that recomputation after a lost executor sees
+    the same partitions.
+    """
+    work_root(df.sparkSession)
+    return df.repartitionByRange(*columns).withColumn("_part", F.spark_partition_id()).checkpoint()
 
 
-def number_in_order(
-    df: DataFrame, group_col: str, order_col: str, id_col: str, starts: DataFrame, n_rows: int | None = None
-) -> DataFrame:
+def number_in_order(parted: DataFrame, group_col: str, order_col: str, id_col: str, starts: DataFrame) -> DataFrame:
     """Give each row ``start + rank`` in ascending ``order_col`` within its group.
 
-    ``starts`` holds one row per group (``group_col``, ``_start``); it is as
-    small as the number of groups and joined by broadcast. Values of
+    ``starts`` holds one row per group (``group_col``, ``_start``). Values of
     ``order_col`` are unique within a group, so the ids depend only on the set
-    of rows, never on partitioning. A set known to be small (``n_rows``,
-    counted when not given) is ranked by one window sort per group. A larger
-    set is range-partitioned by (group, value); each partition numbers its own
-    rows and adds the count of the group's rows in earlier partitions. Those
-    partitioned rows are checkpointed so that recomputation after a lost
-    executor sees the same partitions and therefore the same ids.
+    of rows, never on partitioning. ``parted`` comes from ``in_ranges`` by (group,
+    value); each partition numbers its own rows and adds the count of the group's
+    rows in earlier partitions.
     """
-    n_rows = df.count() if n_rows is None else n_rows
-    start = F.coalesce(F.col("_start"), F.lit(0))
-    if n_rows <= SINGLE_TASK_NUMBERING_LIMIT:
-        rank = F.row_number().over(Window.partitionBy(group_col).orderBy(order_col))
-        return (
-            df.join(F.broadcast(starts), group_col, "left")
-            .withColumn(id_col, (start + rank).cast("long"))
-            .drop("_start")
-        )
-    parted = (
-        df.repartitionByRange(group_col, order_col)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
     counts = parted.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group_col, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
@@ -118,9 +104,9 @@ def number_in_order(
         "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(order_col))
     )
     return (
-        local.join(F.broadcast(offsets), [group_col, "_part"])
-        .join(F.broadcast(starts), group_col, "left")
-        .withColumn(id_col, (start + F.col("_offset") + F.col("_local")).cast("long"))
+        local.join(offsets, [group_col, "_part"])
+        .join(starts, group_col, "left")
+        .withColumn(id_col, (F.coalesce("_start", F.lit(0)) + F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_offset", "_local", "_start")
     )
 
@@ -130,8 +116,7 @@ def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> tuple[
 
     ``names`` holds distinct ``(lookup, name)`` candidates. A name already in
     its lookup is dropped; the rest get ids after the lookup's largest id, in
-    code-point order of the names. One job counts the new names per lookup;
-    the largest ids stay a six-row frame joined by broadcast.
+    code-point order of the names.
     """
     known = None
     starts = None
@@ -141,10 +126,10 @@ def new_lookup_names(names: DataFrame, existing: dict[str, DataFrame]) -> tuple[
         known = part if known is None else known.unionByName(part)
         top = frame.agg(F.lit(table).alias("lookup"), F.max(lk.id_col).cast("long").alias("_start"))
         starts = top if starts is None else starts.unionByName(top)
-    fresh = names.join(known, ["lookup", "name"], "left_anti").persist()
-    per_lookup = {r["lookup"]: r["n"] for r in fresh.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
-    numbered = number_in_order(fresh, "lookup", "name", "id", starts, n_rows=sum(per_lookup.values()))
-    return numbered, per_lookup
+    fresh = names.join(known, ["lookup", "name"], "left_anti")
+    parted = in_ranges(fresh, "lookup", "name")
+    per_lookup = dict(parted.groupBy("lookup").count().collect())
+    return number_in_order(parted, "lookup", "name", "id", starts), per_lookup
 
 
 def new_lookup_rows(names: DataFrame, existing: DataFrame, lookup: Lookup) -> DataFrame:

@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"ingest": summary}))
     if args.analyze:
         suite = run_report_suite({t: store.read(t) for t in CORE_LOAD_ORDER})
-        print(json.dumps({"reports": suite.summary()}))
+        print(json.dumps({"reports": {name: [json.loads(row) for row in rows] for name, rows in suite.figures.items()},
+                          "failed": suite.errors}))
         if suite.errors:
             return 1
     return 0

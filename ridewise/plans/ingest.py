@@ -17,18 +17,15 @@ from pyspark.sql import functions as F
 
 from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
-from ridewise.operators.validation import missing_required_columns, validate
+from ridewise.operators.validation import validate
 from ridewise.plans.core_load import transfer_to_core
 from ridewise.plans.steps import run_concurrently, step
 from ridewise.schemas import (
     FEED_COLUMNS,
-    FIELD_OF_HEADER,
     MALFORMED_JSON_REASON,
-    MISSING_COLUMNS_MESSAGE,
     REJECT_SOURCE_NAME,
     STAGED_SCHEMA,
 )
-from ridewise.sources.feed import csv_headers
 from ridewise.sources.tables import TableStore
 
 
@@ -43,21 +40,6 @@ def annotate(raw: DataFrame) -> DataFrame:
     return annotated
 
 
-def explain_header_mismatch(raw: DataFrame, exc: Exception) -> None:
-    """Turn a CSV header mismatch found while reading into the missing-columns error.
-
-    Files read with one shared header are checked by Spark as it reads them;
-    when one does not conform, its header is read to name what it lacks.
-    """
-    if "csv header" not in str(exc).lower():
-        return
-    headers = csv_headers(raw.sparkSession, raw.inputFiles())
-    for path, header in sorted(headers.items()):
-        missing = missing_required_columns([FIELD_OF_HEADER.get(h.strip().lower(), h) for h in header])
-        if missing:
-            raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{missing} in {path}") from exc
-
-
 def raw_record_json(df: DataFrame) -> Column:
     """The uncleaned row under its raw headers, plus its reasons, as a JSON object with nulls kept."""
     fields = [F.col(name).alias(header) for header, name in FEED_COLUMNS if name in df.columns]
@@ -108,13 +90,9 @@ def ingest(
     annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with step("validate"):
-            try:
-                totals = annotated.agg(
-                    F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
-                ).first()
-            except Exception as exc:
-                explain_header_mismatch(raw, exc)
-                raise
+            totals = annotated.agg(
+                F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
+            ).first()
         rejects = reject_records(annotated, source_name).select(
             F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
         )

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridewise.operators import reports
 
@@ -71,29 +72,30 @@ FAMILIES: dict[str, Family] = {
 
 @dataclass
 class SuiteResult:
-    results: dict[str, DataFrame] = field(default_factory=dict)
+    """Every report's rows as JSON objects, and the error of every family that failed."""
+
+    figures: dict[str, list[str]] = field(default_factory=dict)
     errors: dict[str, str] = field(default_factory=dict)
-    rows: dict[str, int] = field(default_factory=dict)
 
-    def summary(self) -> dict[str, tuple[str, int]]:
-        out = {name: ("ok", n) for name, n in self.rows.items()}
-        out.update({family: ("failed: " + err[:200], 0) for family, err in self.errors.items()})
-        return out
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per report, its figures as a JSON array, and one per failed family."""
+        rows = [(name, "ok", len(found), f"[{','.join(found)}]") for name, found in self.figures.items()]
+        rows += [(family, f"failed: {error}", 0, None) for family, error in self.errors.items()]
+        return spark.createDataFrame(rows, "report string, status string, rows long, figures string")
 
 
 def run_report_suite(tables: dict[str, DataFrame], families: dict[str, Family] | None = None) -> SuiteResult:
-    """Materialise every report, family by family; failures are recorded, not raised.
+    """Compute every report, family by family; failures are recorded, not raised.
 
-    Each result is cached after its first action, so callers reuse it without
-    recomputation; the results are small aggregates.
+    Reports have a row per status, month, vehicle type, reason or band, so their
+    figures fit on the driver.
     """
     suite = SuiteResult()
     for family, build in (families or FAMILIES).items():
         try:
-            built = {name: df.cache() for name, df in build(tables).items()}
-            for name, df in built.items():
-                suite.rows[name] = df.count()
-            suite.results.update(built)
+            suite.figures |= {
+                name: [r[0] for r in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()]
+                for name, df in build(tables).items()}
         except Exception as exc:
             suite.errors[family] = f"{type(exc).__name__}: {exc}"
     return suite

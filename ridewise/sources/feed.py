@@ -29,22 +29,9 @@ def null_tokens_to_null(df: DataFrame, columns: Sequence[str] = FEED_FIELDS) ->
     return df.withColumns({c: null_if_token(F.col(c)) for c in columns if c in df.columns})
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots over all slots.
-
-    Feed parsing is CPU-heavy per row; a small table stored as one row group
-    would otherwise run it in a single task. Inputs that already have at
-    least as many splits as slots, as any large input does, are unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of feed rows (position columns plus raw text) as raw rows."""
-    return null_tokens_to_null(spread(spark.read.schema(RAW_FEED_SCHEMA).parquet(path)))
+    return null_tokens_to_null(spark.read.schema(RAW_FEED_SCHEMA).parquet(path))
 
 
 def _field_for_header(header: str) -> str:
@@ -52,11 +39,7 @@ def _field_for_header(header: str) -> str:
 
 
 def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """Header line of each CSV file, read as the first line of the file's first split.
-
-    Only one line per file reaches the driver, so this stays cheap however large
-    the files are.
-    """
+    """Header line of each CSV file: the first line of its first split. One line per file reaches the driver."""
     lines = (
         spark.read.text(list(paths))
         .where(F.col("_metadata.file_block_start") == 0)
@@ -77,7 +60,6 @@ def scan_csv(
     paths: Sequence[str],
     multiline: bool = False,
     check_required: bool = True,
-    header_check: str = "all_files",
 ) -> DataFrame:
     """Read headered CSV feed files into raw feed rows.
 
@@ -91,24 +73,7 @@ def scan_csv(
 
     A file without one of the six required columns fails the scan before any
     row is read.
-
-    ``header_check="all_files"`` reads the header line of every file up front
-    (one job over the first split of each file), so files may differ in their
-    columns. ``"first_file"`` reads only the first file's header line and
-    requires every other file to carry the same header; Spark checks each
-    file's header while reading its rows and fails the read on a mismatch.
-    It saves a pass over the data when all files share one layout.
     """
-    if header_check == "first_file":
-        first = sorted(paths)[0]
-        header = spark.read.option("header", True).option("escape", '"').csv(first).columns
-        fields = [_field_for_header(h) for h in header]
-        if check_required:
-            missing = missing_required_columns(fields)
-            if missing:
-                raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{missing} in {first}")
-        return _read_csv_group(spark, list(paths), header, _rank_map(sorted(_norm_path(p) for p in
-                               spark.read.text(list(paths)).inputFiles())), multiline, enforce=False)
     headers = csv_headers(spark, paths)
     if check_required:
         for path, header in sorted(headers.items()):
@@ -128,7 +93,6 @@ def scan_csv(
 
 def _read_csv_group(
     spark: SparkSession, files: list[str], header: list[str], order_map: Column, multiline: bool,
-    enforce: bool = True,
 ) -> DataFrame:
     """Read CSV files sharing one header into raw feed rows with positions."""
     fields = [_field_for_header(h) for h in header]
@@ -139,7 +103,6 @@ def _read_csv_group(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", enforce)
         .csv(files)
     )
     # Position: file, split start, then the row's increasing id inside the split.
@@ -198,7 +161,7 @@ def line_numbers(df: DataFrame, file_col: str, block_col: str, row_col: str) ->
         file_col, block_col, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
     return (
-        df.join(F.broadcast(splits), [file_col, block_col])
+        df.join(splits, [file_col, block_col])
         .withColumn("line_no", (F.col("_before") + F.col(row_col) - F.col("_first") + 1).cast("long"))
         .drop(block_col, row_col, "_first", "_before")
     )
@@ -242,17 +205,19 @@ def _file_order(df: DataFrame) -> Column:
     return _rank_map(sorted(_norm_path(p) for p in df.inputFiles()))
 
 
-def scan_by_extension(spark: SparkSession, path: str) -> DataFrame:
-    """Open a feed file as CSV or JSON lines by its lower-cased extension."""
-    if not _path_exists(spark, path):
-        raise FileNotFoundError(f"File not found: {path}")
-    ext = os.path.splitext(path)[1].lower()
-    kind = SUPPORTED_EXTENSIONS.get(ext)
-    if kind is None:
-        raise ValueError(f"File extension {ext} not supported")
-    if kind == "csv":
-        return scan_csv(spark, [path])
-    return scan_jsonl(spark, [path])
+def scan_by_extension(spark: SparkSession, *paths: str) -> DataFrame:
+    """Open feed files of one kind as CSV or JSON lines by their lower-cased extension."""
+    kinds = set()
+    for path in paths:
+        if not _path_exists(spark, path):
+            raise FileNotFoundError(f"File not found: {path}")
+        ext = os.path.splitext(path)[1].lower()
+        if ext not in SUPPORTED_EXTENSIONS:
+            raise ValueError(f"File extension {ext} not supported")
+        kinds.add(SUPPORTED_EXTENSIONS[ext])
+    if len(kinds) != 1:
+        raise ValueError("Feed files must be of one kind")
+    return scan_csv(spark, paths) if kinds == {"csv"} else scan_jsonl(spark, paths)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

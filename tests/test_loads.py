@@ -85,15 +85,14 @@ def test_csv_missing_required_header_fails(spark, tmp_path):
         scan_csv(spark, [str(path)])
 
 
-def test_ingest_with_shared_header_names_missing_columns(spark, tmp_path, small_dir):
+def test_one_file_without_required_columns_fails_the_whole_ingest(spark, tmp_path, small_dir):
     good = tmp_path / "rides_1.csv"
     write_csv(good, [[ride("G1")[h] for h in HEADERS]])
     bad = tmp_path / "rides_2.csv"
     write_csv(bad, [["B1", "2024-01-01"]], headers=["Booking ID", "Date"])
     store = TableStore(spark, str(tmp_path / "wh"), base_dir=small_dir)
-    raw = scan_csv(spark, [str(good), str(bad)], header_check="first_file")
     with pytest.raises(ValueError, match="Missing required columns"):
-        ingest(raw, store)
+        ingest(scan_csv(spark, [str(good), str(bad)]), store)
     assert store.read("staging").count() == 0 and store.read("rejects").count() == 0
 
 
@@ -248,8 +247,8 @@ def test_report_suite_isolates_failures(spark, small_dir):
     from ridewise.plans.report_suite import FAMILIES
     families = dict(FAMILIES, broken=broken)
     suite = run_report_suite(tables, families)
-    assert "broken" in suite.errors and suite.rows["total_bookings"] == 1
-    assert set(suite.results) >= {"revenue_by_vehicle", "correlation_matrix", "avg_incomplete_value"}
+    assert "broken" in suite.errors and len(suite.figures["total_bookings"]) == 1
+    assert set(suite.figures) >= {"revenue_by_vehicle", "correlation_matrix", "avg_incomplete_value"}
 
 
 def test_command_line_ingests_and_reports(spark, tmp_path, small_dir, capsys):

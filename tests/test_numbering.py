@@ -13,7 +13,7 @@ def _names(spark, n):
     return spark.createDataFrame(rows, "lookup string, name string"), values
 
 
-def _check(spark, monkeypatch_limit=None):
+def _check(spark):
     names, values = _names(spark, 300)
     existing = {
         "locations": spark.createDataFrame([(7, "name 00003")], CORE_SCHEMAS["locations"]),
@@ -28,12 +28,7 @@ def _check(spark, monkeypatch_limit=None):
     assert counts == {"locations": len(fresh), "vehicle_types": 2}
 
 
-def test_small_sets_number_by_one_sort(spark):
-    _check(spark)
-
-
-def test_large_sets_number_across_range_partitions(spark, monkeypatch):
-    monkeypatch.setattr(core, "SINGLE_TASK_NUMBERING_LIMIT", 10)
+def test_ids_follow_name_order_across_range_partitions(spark):
     _check(spark)
 
 
