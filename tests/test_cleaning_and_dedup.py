@@ -1,5 +1,3 @@
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from ridewise.operators.cleaning import clean_feed
@@ -14,25 +12,19 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(data, RAW_FEED_SCHEMA)
 
 
-def test_cleaning_one_row(spark):
+def test_each_kind_of_column_is_cleaned_by_its_rule(spark):
     row = {
-        "file_name": "f", "line_no": 1, "batch_seq": 0,
-        "booking_id": ' "123" ', "customer_id": " 456 ", "vehicle_type": "  sedan ", "pickup_location": " downtown ",
-        "drop_location": " airport ", "booking_status": " completed ", "booking_value": "100.5",
-        "ride_distance": "12.3", "driver_ratings": "4.8", "customer_rating": "bad_rating",
-        "cancelled_rides_by_customer": None, "cancelled_rides_by_driver": "1", "incomplete_rides": None,
-        "avg_vtat": "5", "avg_ctat": "3", "payment_method": " cash ", "booking_date": "2024-01-01",
-        "booking_time": "10:30:00",
+        "file_name": "f", "line_no": 1, "batch_seq": 0, "booking_id": '\t"CNR0071" ', "customer_id": '"CU 9"',
+        "vehicle_type": "e-bike", "pickup_location": "sector 29a\t", "payment_method": "nan",
+        "booking_value": "1,250", "ride_distance": " 7.25", "cancelled_rides_by_customer": "1.9",
+        "incomplete_rides": "1.0", "booking_date": "2024-02-30", "booking_time": "24:00:00",
     }
-    out = clean_feed(raw_rows(spark, [row])).first().asDict()
-    assert out["booking_id"] == "123" and out["customer_id"] == "456"
-    assert (out["vehicle_type"], out["pickup_location"], out["drop_location"]) == ("Sedan", "Downtown", "Airport")
-    assert out["booking_status"] == "Completed" and out["payment_method"] == "Cash"
-    assert (out["booking_value"], out["ride_distance"], out["driver_ratings"]) == (100.5, 12.3, 4.8)
-    assert out["customer_rating"] is None
-    assert (out["cancelled_rides_by_customer"], out["cancelled_rides_by_driver"], out["incomplete_rides"]) == (0, 1, 0)
-    assert (out["avg_vtat"], out["avg_ctat"]) == (5.0, 3.0)
-    assert out["booking_date"] == dt.date(2024, 1, 1) and out["booking_time"] == "10:30:00"
+    out = clean_feed(raw_rows(spark, [row])).first()
+    assert (out["booking_id"], out["customer_id"]) == ("CNR0071", "CU 9")
+    assert (out["vehicle_type"], out["pickup_location"], out["payment_method"]) == ("E-Bike", "Sector 29A", None)
+    assert (out["booking_value"], out["ride_distance"]) == (None, 7.25)
+    assert out["incomplete_rides"] == 1 and out["cancelled_rides_by_driver"] == 0
+    assert out["booking_date"] is None and out["booking_time"] is None
 
 
 def _valid(booking_id, line, batch=0, file="f", value="10", customer="C1"):
@@ -75,13 +67,13 @@ def test_composite_key_and_seen_keys(spark):
 def test_batches_across_seen_set(spark):
     seen = spark.createDataFrame([], "booking_id string")
     kept_all = []
-    for batch in ([1, 2, 3, 4, 2, 5, 3], [2, 6, 7, 8, 3], [9, 10, 11, 12, 13]):
+    for batch in ([8, 8, 3], [3, 9, 8, 1, 9], [1], [4, 3]):
         df = raw_rows(spark, [_valid(str(k), i) for i, k in enumerate(batch)])
         fresh = drop_seen(keep_first(clean_feed(df), ["booking_id"]), seen, ["booking_id"]).select("booking_id")
         kept = sorted(int(r[0]) for r in fresh.collect())
         kept_all.append(kept)
         seen = seen.unionByName(fresh)
-    assert kept_all == [[1, 2, 3, 4, 5], [6, 7, 8], [9, 10, 11, 12, 13]]
+    assert kept_all == [[3, 8], [1, 9], [], [4]]
 
 
 def test_clean_keeps_every_row_and_column_set(spark):

@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 from ridewise.operators.validation import flag_rule, validate
 from ridewise.schemas import FEED_FIELDS
 
+# A completed ride that breaks no rule, made up for the tests.
 BASE = {
-    "booking_id": "1", "customer_id": "10", "vehicle_type": "Car", "booking_status": "Completed",
-    "booking_date": "2024-01-01", "booking_time": "10:00", "booking_value": "100.0", "ride_distance": "10.0",
-    "avg_vtat": "5.0", "avg_ctat": "4.0", "driver_ratings": "4.5", "customer_rating": "4.0",
+    "booking_id": "CNR0042", "customer_id": "CU17", "vehicle_type": "Auto", "booking_status": "Completed",
+    "booking_date": "2024-07-09", "booking_time": "18:45:10", "booking_value": "236", "ride_distance": "8.75",
+    "avg_vtat": "3.5", "avg_ctat": "21", "driver_ratings": "3.9", "customer_rating": "5",
 }
 COLUMNS = ["line_no"] + list(BASE)
 
