@@ -24,15 +24,46 @@ from ridewise.llm.session import prepare
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-PATTERN = re.compile(r"""
-    (?P<mail>(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b)
-  | (?P<account>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\5\d{4})(?![\d/-]))
-  | (?P<card>(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-]))
-  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}
-                         |\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\8\d{4})(?!\w))
-""", re.VERBOSE | re.ASCII)
+#: Characters of a bank account number by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+#: Digits after the country code, where a country has one length for its phone numbers.
+PHONE_DIGITS = {"1": 10, "7": 10, "27": 9, "30": 10, "31": 9, "33": 9, "34": 9, "40": 9, "41": 9, "44": 10, "45": 8,
+                "47": 8, "48": 9, "52": 10, "56": 9, "57": 10, "61": 9, "65": 8, "90": 10, "91": 10, "351": 9,
+                "420": 9, "421": 9, "852": 8}
+SHORTEST_PHONE = 7
+#: Country code of a phone number, with the zero that is only dialled within the country.
+COUNTRY = re.compile(r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?")
+
+
+def form(pattern: str) -> re.Pattern:
+    return re.compile(pattern, re.VERBOSE | re.ASCII)
+
+
+MAIL = form(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b")
+ACCOUNT = form(r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b")
+#: Stretches of digits and what may stand between them; all forms below lie within one.
+NUMBERS = form(r"[+(]?\d(?:[ .()/+-]{0,2}\d){3,}")
+#: A card starts and ends where a group of digits does.
+CARD = r"(?<![\d.+])(?<!(?<!\d)-)(?:%s)(?!\d|-(?!\d))"
+GROUPED = r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
+#: Kind, form and whether a value may start or end at any group within a match. Surer forms come first, so that
+#: a number next to a value is not taken for a part of it.
+NUMBER_FORMS = [
+    ("address", form(r"(?<![\d.+])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"), True),
+    ("date", form(r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\d/-])"), True),
+    ("card", form(CARD % r"\d{13,19}"), True),
+    ("card", form(CARD % rf"(?=[3-6]|2[2-7]){GROUPED}"), True),
+    ("phone", form(r"""(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}
+                         |\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\1\d{4})(?!\w)"""), True),
+    ("card", form(CARD % GROUPED), True),
+    ("card", form(CARD % r"\d{3,16}(?:[ -]\d{3,16}){1,5}"), True),
+    ("card", form(r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"), False),
+]
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -129,9 +160,32 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     if kind == "mail":
         name, _, top = value.rpartition(".")
         return f"{permute_text(name, key, kind)}.{top}"
-    country = re.match(r"\+\d{1,3}(?=[ .-])|", value).group()
-    digits = re.sub(r"\D", "", value[len(country):])
-    return country + refill(value[len(country):], permute_text(digits, key, kind)) if len(digits) >= 7 else None
+    country = COUNTRY.match(value)
+    head = country.group() if country else ""
+    digits = re.sub(r"\D", "", value[len(head):])
+    if len(digits) < SHORTEST_PHONE:
+        return None
+    # Where lengths vary, a number that follows may be taken in: later digits leave the pseudonym of earlier ones as it is.
+    sure = PHONE_DIGITS.get(country.group(1), SHORTEST_PHONE) if country else len(digits)
+    new = permute_text(digits[:sure], key, kind)
+    for i in range(sure, len(digits)):
+        new += permute_text(digits[i], blake2b(digits[:i].encode(), key=key).digest(), kind)
+    return head + refill(value[len(head):], new)
+
+
+def likely_ends(kind: str, value: str) -> list[int]:
+    """Where a value that starts like ``value`` may end, likeliest first: other numbers or words may follow it."""
+    if kind == "account":
+        usual, least, most = ACCOUNT_LENGTHS.get(value[:2]), 12, 35
+    elif kind == "card":
+        usual, least, most = 16, 13, 19
+    elif kind == "phone" and (country := COUNTRY.match(value)):
+        before = sum(map(str.isdigit, country.group()))
+        usual, least, most = before + PHONE_DIGITS.get(country.group(1), 0), before + SHORTEST_PHONE, 15
+    else:
+        return [len(value)]
+    ends = {sum(map(str.isalnum, value[:g.end()])): g.end() for g in re.finditer("[A-Z0-9]+", value)}
+    return [ends[n] for n in sorted(ends, key=lambda n: (n != usual, -n)) if least <= n <= most]
 
 
 def replacer(key: bytes):
@@ -141,15 +195,40 @@ def replacer(key: bytes):
     def replace(text: str | None) -> tuple[str | None, int]:
         if not text:
             return text, 0
-        replaced = 0
-
-        def one(found: re.Match) -> str:
-            nonlocal replaced
-            new = known(found.lastgroup, found.group())
-            replaced += new is not None
-            return found.group() if new is None else new
-
-        return PATTERN.sub(one, text), replaced
+        replaced = []
+
+        def take(kind: str, pattern: re.Pattern, cut: bool, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+            """Replace the values of one form within ``spans`` and return the spans between them."""
+            left = []
+            for start, end in spans:
+                at = start
+                while found := pattern.search(text, at, end):
+                    value, first = found.group(), found.start()
+                    for size in likely_ends(kind, value) if cut else [len(value)]:
+                        new = known(kind, value[:size])
+                        if new is not None:
+                            replaced.append((first, first + size, new))
+                            left.append((start, first))
+                            start = at = first + size
+                            break
+                    else:
+                        at = first + 1 if cut else found.end()
+                left.append((start, end))
+            return left
+
+        spans = [(0, len(text))]
+        if "@" in text:
+            spans = take("mail", MAIL, True, spans)
+        spans = take("account", ACCOUNT, True, spans)
+        # One character more, as some forms depend on what follows.
+        spans = [(n.start(), n.end() + 1) for span in spans for n in NUMBERS.finditer(text, *span)]
+        for kind, pattern, cut in NUMBER_FORMS if spans else []:
+            spans = take(kind, pattern, cut, spans)
+        parts, at = [], 0
+        for start, end, new in sorted(replaced):
+            parts += text[at:start], new
+            at = end
+        return "".join(parts) + text[at:], len(replaced)
 
     return replace
 

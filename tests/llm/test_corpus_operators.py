@@ -90,6 +90,33 @@ def test_pseudonyms_keep_format_and_links(docs, empty):
     assert pseudonyms.pseudonymise(empty, KEY).count() == 0
 
 
+@pytest.mark.parametrize("value", [
+    "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "AT61 1904 3002 3457 3201",
+    "BE68 5390 0754 7034", "+1 337 555 7349", "+13375557349", "337-555-7349", "+49 30 1234 5678", "10.20.30.40", "2024-02-29"])
+def test_pseudonyms_do_not_depend_on_numbers_nearby(value):
+    # Made-up values, each with made-up numbers and words next to it.
+    replace = pseudonyms.replacer(KEY)
+    new, n = replace(value)
+    assert n == 1 and new != value
+    for before in ("", "2 ", "12 ", "123 ", "2025 ", "12/25 "):
+        for after in ("", " 12/25", " 123", " 1234", " 12", " EUR", " 7 of 9", " 2024"):
+            text, n = replace(before + value + after)
+            if value.startswith("+49"):  # lengths vary there, so what follows may belong to the number
+                assert n == 1 and text.startswith(before + new)
+            else:
+                assert (text, n) == (before + new + after, 1)
+
+
+def test_pseudonyms_of_values_side_by_side():
+    # Made-up values.
+    replace = pseudonyms.replacer(KEY)
+    values = ["4111 1111 1111 1111", "+1 337 555 7349", "5500 0000 0000 0004", "337-555-7349", "AT61 1904 3002 3457 3201",
+              "2024-02-29", "10.20.30.40"]
+    for a in values:
+        for b in values:
+            assert replace(f"{a} {b}") == (f"{replace(a)[0]} {replace(b)[0]}", 2)
+
+
 def test_token_files_and_packing(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
