@@ -4,11 +4,16 @@ Near vectors see the same pivots nearby in a similar order. Each row is posted i
 the inverted files of its nearest pivots with their places in its order. A query
 reads the files of its own nearest pivots, which gives every posted row's footrule
 distance between the two orders, and the best-ranked share of rows is compared
-exactly.
+exactly. Landmarks, a few vectors spread over the table, tell each query at which
+distance that share ends, so the rows compared do not depend on how rows are dealt
+into blocks, and rows at equal distance are compared all or not at all.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +27,20 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, places: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :places]
 
 
+def spread_out(vectors: np.ndarray, count: int) -> np.ndarray:
+    """``count`` of the unit ``vectors``, each the one farthest from all before it.
+
+    Of many near copies only few are taken, so they do not crowd out the rest.
+    """
+    chosen = [0]
+    nearest = vectors @ vectors[0]
+    while len(chosen) < count:
+        nearest[chosen[-1]] = np.inf
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, vectors @ vectors[chosen[-1]])
+    return vectors[chosen]
+
+
 class PermutationBlock:
     """Inverted files of the pivots over one block of rows."""
 
@@ -46,16 +65,17 @@ class PermutationBlock:
         return out
 
 
-def nearest_of_block(ids, vectors, query_ids, queries, pivots, places: int, share: float, least: int, k: int):
+def nearest_of_block(ids, vectors, query_ids, queries, pivots, landmarks, places: int, share: float, k: int):
     """Positions of queries, row ids and inner products of the nearest rows found in a block."""
-    same = vectors.shape[1] == pivots.shape[1]
-    block = PermutationBlock(vectors, pivots, places) if same else None
-    orders = nearest_pivots(queries, pivots, places) if same else None
-    compared = min(len(ids), max(least, int(np.ceil(share * len(ids)))))
+    cut = len(landmarks) > 0 and vectors.shape[1] == pivots.shape[1]
+    if cut:
+        block, marks = PermutationBlock(vectors, pivots, places), PermutationBlock(landmarks, pivots, places)
+        orders = nearest_pivots(queries, pivots, places)
+        last = len(landmarks) - ceil(share * len(landmarks))
     positions, found, scores = [], [], []
     for i, query in enumerate(queries):
-        if compared < len(ids) and same:
-            rows = np.argpartition(-block.closeness(orders[i]), compared - 1)[:compared]
+        if cut:
+            rows = np.flatnonzero(block.closeness(orders[i]) >= np.partition(marks.closeness(orders[i]), last)[last])
         else:
             rows = np.arange(len(ids))
         rows = rows[ids[rows] != query_ids[i]]
@@ -73,13 +93,14 @@ def nearest_of_block(ids, vectors, query_ids, queries, pivots, places: int, shar
 
 def nearest_neighbours(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", every: int = 20,
                        k: int = 20, pivots: int = 128, places: int = 64, share: float = 0.25,
-                       least: int = 1024) -> DataFrame:
+                       landmarks: int = 384) -> DataFrame:
     """Nearest rows by inner product for each row whose id is divisible by ``every``.
 
-    ``pivots`` vectors, picked by a hash of their content, serve as pivots; they are
-    the only rows that reach the driver. Every row is indexed by its ``places``
-    nearest pivots. In each block, the ``share`` of rows with the smallest footrule
-    distance, and at least ``least`` rows, is compared exactly. Returns query_id,
+    Pivots and landmarks are spread over a sample of distinct vectors, four times as
+    many, picked by a hash of their content; only the sample reaches the driver.
+    Every row is indexed by its ``places`` nearest pivots. Rows whose footrule
+    distance is among that of the nearest ``share`` of landmarks are compared
+    exactly; where the sample holds the whole table, all rows are. Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller id, and rows with the
     query's own id are no candidates. Vectors that are null, empty, zero or hold a
     null or non-finite component take no part, nor do rows without an id. Other
@@ -87,10 +108,13 @@ def nearest_neighbours(table: DataFrame, id_column: str = "vec_id", vector_colum
     """
     prepare(table.sparkSession)
     rows = usable_vectors(table, id_column, vector_column, lambda x: x).where(F.exists("vector", lambda x: x != 0))
-    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()
-    length = max((len(r.vector) for r in picked), key=[len(r.vector) for r in picked].count, default=1)
-    centres = np.array([r.vector for r in picked if len(r.vector) == length], np.float64).reshape(-1, length)
-    centres = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    landmarks = max(landmarks, ceil((k + 1) / share))  # the nearest share of them alone gives k answers
+    wanted = pivots + landmarks
+    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(4 * wanted).collect()
+    length = Counter(len(r.vector) for r in picked).most_common(1)[0][0] if picked else 1
+    sample = np.array([r.vector for r in picked if len(r.vector) == length], np.float64).reshape(-1, length)
+    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    centres = spread_out(sample, wanted) if len(picked) == 4 * wanted and len(sample) >= wanted else sample[:0]
     return search_blocks(
         rows, every, k, "double",
-        lambda i, v, q, w: nearest_of_block(i, v, q, w, centres, places, share, least, k))
+        lambda i, v, q, w: nearest_of_block(i, v, q, w, centres[:pivots], centres[pivots:], places, share, k))

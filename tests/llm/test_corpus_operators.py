@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridewise.llm import pseudonyms
+from ridewise.llm import pseudonyms, vector_blocks
 from ridewise.llm.bit_sliced_search import top_inner_products
 from ridewise.llm.boosted_quality import fit_quality, score_quality
 from ridewise.llm.license_scan import scan_licenses
@@ -166,6 +167,28 @@ def test_vector_searches_match_brute_force(spark):
         assert search(table.where("false")).count() == 0
 
 
+def test_neighbours_in_large_blocks(spark, monkeypatch):
+    chosen = np.random.default_rng(7)
+    vectors = chosen.normal(size=(20_000, 32)).round(3)
+    vectors[::3] = vectors[0]
+    vectors[1::6] = vectors[1] + chosen.normal(size=vectors[1::6].shape).round(1) / 10
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": vectors.tolist()}))
+    found = {}
+    rows = nearest_neighbours(table, every=401).orderBy("query_id", "rank").collect()
+    for r in rows:
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    recalls = []
+    for q in range(0, 20_000, 401):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        best = [i for i in np.lexsort((np.arange(20_000), -scores)) if i != q][:20]
+        recalls.append(len(set(best) & set(found[q])) / 20)
+        if q % 3 == 0:  # one of many copies: those with the smallest ids come first
+            assert found[q] == best
+    assert np.mean(recalls) >= 0.9
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 1000)
+    assert nearest_neighbours(table, every=401).orderBy("query_id", "rank").collect() == rows
+
+
 def test_license_scan(spark, docs, empty):
     notice = "Permission is hereby granted, free of charge, to any one person obtaining a copy of this software"
     rows = [(1, "x CC-BY y cc by. General Public License"), (2, notice), (3, "general public notice"), (4, None), (1, "all rights reserved")]
