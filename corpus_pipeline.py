@@ -14,8 +14,9 @@ from ridewise.llm.near_duplicates import near_duplicates
 from ridewise.llm.pseudonyms import pseudonymise
 from ridewise.llm.session import stored, text_column
 
-#: A language below this score is not recognised.
-LANGUAGE_SCORE = 0.5
+#: A language below this score is not recognised. The score is the product of two certainties of at least about a half
+#: each, so right answers on short texts lie below 0.5; no whole held-out document with a right answer lay below 0.4.
+LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

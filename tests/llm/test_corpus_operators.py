@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridewise.llm import pseudonyms, vector_blocks
 from ridewise.llm.bit_sliced_search import top_inner_products
 from ridewise.llm.boosted_quality import fit_quality, score_quality
@@ -214,3 +215,12 @@ def test_classifiers_on_held_out_rows(spark, small_dir, docs, empty):
     assert tested.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.85
     assert score_quality(docs, trees).where("score between 0 and 1").count() == docs.count()
     assert score_quality(docs, fit_quality(empty, labels, F.lit(True))).where("score = 0.5").count() == docs.count()
+
+
+def test_pipeline_keeps_languages_placed_with_fair_certainty(spark, monkeypatch):
+    scored = spark.createDataFrame([(1, "en", 0.7 * 0.7), (2, "en", 0.9), (3, "und", 0.0), (4, "en", 0.5 * 0.6)],
+                                   "doc_id long, lang_pred string, score double")
+    monkeypatch.setattr(corpus_pipeline.queries, "language_model", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda docs, model: docs)
+    kept = corpus_pipeline.keep_known_languages(spark, scored, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
