@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ridewise.llm.bit_sliced_search import top_inner_products
 from ridewise.llm.boosted_quality import BoostedTrees, fit_quality, score_quality
+from ridewise.llm.fill_in_middle import fill_in_middle, original_text
+from ridewise.llm.fragment_encoding import encode_in_fragments
 from ridewise.llm.license_scan import scan_licenses
 from ridewise.llm.linear_language import LanguageModel, fit_languages, identify_languages
 from ridewise.llm.near_duplicates import near_duplicates
@@ -84,7 +86,10 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text decoded from them."""
-    encoded = encode_and_decode(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return id_checksums(encode_and_decode(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def id_checksums(encoded: DataFrame) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -110,3 +115,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, through the pivot index."""
     return nearest_neighbours(table(spark, tables_dir, "embeddings"))
+
+
+def word_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's word-vocabulary ids and of the text decoded from them."""
+    return id_checksums(encode_in_fragments(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json")))
+
+
+def middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle samples of all documents, as checksums of the samples and of the texts rebuilt from them."""
+    samples = fill_in_middle(table(spark, tables_dir, "documents"))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))

@@ -19,32 +19,36 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 65_536
 
 
-def usable_vectors(table: DataFrame, id_column: str, vector_column: str, component: Callable[[Column], Column]) -> DataFrame:
+def usable_vectors(table: DataFrame, id_column: str, vector_column: str, component: Callable[[Column], Column],
+                   *others: Column) -> DataFrame:
     """(id, vector) of the rows whose vector is neither null nor empty and has only finite components.
 
-    ``component`` maps each component, as a double, to what the search works on.
-    Rows without an id take no part.
+    ``component`` maps each component, as a double, to what the search works on;
+    ``others`` are columns to keep. Rows without an id take no part.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         table.where(F.col(id_column).isNotNull() & (F.size(vector) > 0) & finite)
-        .select(F.col(id_column).cast("long").alias("id"), F.transform(vector, component).alias("vector"))
+        .select(F.col(id_column).cast("long").alias("id"), F.transform(vector, component).alias("vector"), *others)
     )
 
 
-def matrix(table: pa.Table) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Per vector length: row ids and their vectors as a matrix, in ascending order of id."""
+def by_length(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per vector length: the places of the rows and their vectors as a matrix."""
     column = table.column("vector").combine_chunks()
-    ids = table.column("id").to_numpy()
-    lengths = np.diff(column.offsets.to_numpy())
-    starts = column.offsets.to_numpy()[:-1]
-    flat = column.values.to_numpy(zero_copy_only=False)
-    out = {}
-    for length in np.unique(lengths):
-        at = np.flatnonzero(lengths == length)
-        at = at[np.argsort(ids[at], kind="stable")]
-        out[int(length)] = ids[at], flat[starts[at][:, None] + np.arange(length)]
+    offsets = column.offsets.to_numpy()
+    lengths, flat = np.diff(offsets), column.values.to_numpy(zero_copy_only=False)
+    places = {int(length): np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+    return {length: (at, flat[offsets[at][:, None] + np.arange(length)]) for length, at in places.items()}
+
+
+def matrix(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per vector length: row ids and their vectors as a matrix, in ascending order of id."""
+    ids, out = table.column("id").to_numpy(), {}
+    for length, (at, vectors) in by_length(table).items():
+        order = np.argsort(ids[at], kind="stable")
+        out[length] = ids[at][order], vectors[order]
     return out
 
 
@@ -65,8 +69,8 @@ def search_blocks(
     spark = rows.sparkSession
     is_query = F.col("id") % every == 0
     total, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
-    tasks = spark.sparkContext.defaultParallelism
-    blocks = max(ceil(total / BLOCK_ROWS), min(tasks, ceil(total / 1024)), 1)
+    slots = spark.sparkContext.defaultParallelism
+    blocks = max(ceil(total / BLOCK_ROWS), min(slots, ceil(total / 1024)), 1)
     chunks = max(ceil(asked / BLOCK_ROWS), 1)
 
     def dealt(count: int) -> Column:
@@ -99,8 +103,11 @@ def search_blocks(
     left = rows.select("id", "vector", dealt(blocks).alias("block"), each(chunks).alias("chunk"))
     right = queries.select("id", "vector", "query", dealt(chunks).alias("chunk"), each(blocks).alias("block"))
     best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
+    # Every pair of a block and a chunk is a task's worth of work, so small data still use the whole cluster.
+    tasks = blocks * chunks
     return (
-        left.groupBy("block", "chunk").cogroup(right.groupBy("block", "chunk"))
+        left.repartition(tasks, "block", "chunk").groupBy("block", "chunk")
+        .cogroup(right.repartition(tasks, "block", "chunk").groupBy("block", "chunk"))
         .applyInArrow(run, f"query_id long, query long, vec_id long, score {score_type}")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
