@@ -27,8 +27,9 @@ from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, drop_seen, keep_first
 from ridewise.plans.core_load import transfer_to_core
 from ridewise.plans.ingest import annotate, reject_records, staged_rows
+from ridewise.plans.merge import merge_latest
 from ridewise.schemas import CATEGORY_FIELDS, CORE_LOAD_ORDER, FLAG_FIELDS, NUMERIC_FIELDS
-from ridewise.sources.feed import parse_json_records, read_feed_table
+from ridewise.sources.feed import json_members, parse_json_records, read_feed_table
 from ridewise.sources.tables import TableStore, new_work_dir, read_table, table_path
 
 # Parameters of the dashboard's sample filter.
@@ -96,9 +97,7 @@ def require_columns_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from ridewise.schemas import HEADER_OF, REQUIRED_FIELDS
     records = _t(spark, tables_dir, "ride_feed_jsonl")
-    keys = F.transform(
-        F.map_keys(F.from_json("record", "map<string,string>")), lambda k: F.lower(k)
-    )
+    keys = F.transform(F.map_keys(json_members("record")), lambda k: F.lower(k))
     has = [
         F.max(F.array_contains(keys, HEADER_OF[c].lower())).alias(c) for c in REQUIRED_FIELDS
     ]
@@ -168,7 +167,7 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First valid row per (booking id, customer id) pair."""
-    valid = clean_feed(annotate(_feed(spark, tables_dir)).where(F.col("is_valid")))
+    valid = clean_feed(validation.valid_rows(annotate(_feed(spark, tables_dir))))
     return keep_first(valid, ["booking_id", "customer_id"]).select("booking_id", "customer_id", "file_name", "line_no")
 
 
@@ -287,6 +286,12 @@ def incremental_core_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, total_rows long")
 
 
+def merge_latest_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every booking after the latest valid delivery replaced what was stored, and whether it changed."""
+    store = TableStore(spark, new_work_dir(spark, "merge"), base_dir=tables_dir)
+    return merge_latest(store, _feed(spark, tables_dir))
+
+
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five report families; one row per report with its figures, or per failed family."""
     from ridewise.plans.report_suite import run_report_suite

@@ -161,15 +161,18 @@ def _to_decimal(col: Column, dtype: str) -> Column:
 
 
 def new_bookings(staged: DataFrame, bookings: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Booking facts for staged bookings not already loaded, names swapped for ids.
+    """Booking facts for staged bookings not already loaded, names swapped for ids."""
+    return booking_facts(staged.join(bookings.select("booking_id"), "booking_id", "left_anti"), lookups)
+
+
+def booking_facts(staged: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Staged bookings as rows of the booking table, names swapped for ids; rows without an id are left out.
 
     Lookups are dimension-sized; the joins are left joins on the name so that
     a NULL or unknown name gives a NULL id, and Spark broadcasts the lookup
     once its size is known to be under the broadcast threshold.
     """
-    rows = staged.where(F.col("booking_id").isNotNull()).join(
-        bookings.select("booking_id"), "booking_id", "left_anti"
-    )
+    rows = staged.where(F.col("booking_id").isNotNull())
     for name_col, table, id_col in FACT_REFERENCES:
         lk = LOOKUPS[table]
         dim = lookups[table].select(F.col(lk.name_col).alias(name_col), F.col(lk.id_col).alias(id_col))
@@ -189,6 +192,17 @@ def new_bookings(staged: DataFrame, bookings: DataFrame, lookups: dict[str, Data
     )
 
 
+def named_bookings(bookings: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Bookings with names in place of lookup ids: NULL for an id that is NULL or unknown. Other columns stay."""
+    names = {id_col: name_col for name_col, _, id_col in FACT_REFERENCES}
+    columns = [names.get(c, c) for c in bookings.columns]
+    for name_col, table, id_col in FACT_REFERENCES:
+        lk = LOOKUPS[table]
+        dim = lookups[table].select(F.col(lk.id_col).alias(id_col), F.col(lk.name_col).alias(name_col))
+        bookings = bookings.join(dim, id_col, "left")
+    return bookings.select(*columns)
+
+
 def new_cancellations(staged: DataFrame, cancellations: DataFrame, reasons: DataFrame) -> DataFrame:
     """One cancellation per staged booking; a customer cancellation wins over a driver one.
 

@@ -359,3 +359,30 @@ CORE_TOTALS_AFTER_LOAD_SQL = f"WITH added AS MATERIALIZED ({STAGE_TO_CORE_SQL})
     for t in ["booking_statuses", "vehicle_types", "locations", "payment_methods", "cancellation_reasons",
               "incomplete_reasons", "customers", "bookings", "cancellations", "incomplete_rides"]
 )
+
+_BOOKING_NAMES = "booking_status, customer_id, vehicle_type, pickup_location, drop_location"
+_MERGED_COLUMNS = (f"booking_date, booking_time, {_BOOKING_NAMES}, avg_vtat, avg_ctat, booking_value, ride_distance, "
+                   "driver_rating, customer_rating, payment_method")
+MERGE_LATEST_BOOKINGS_SQL = f"""
+WITH {STAGED_CTE.split(', staged AS')[0]},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id
+                                 ORDER BY batch_seq DESC, line_no DESC, file_name DESC) AS rn FROM cleaned) WHERE rn = 1),
+incoming AS (
+  SELECT booking_id, booking_date, booking_time, {_BOOKING_NAMES}, TRY_CAST(avg_vtat AS DECIMAL(6,2)) AS avg_vtat,
+         TRY_CAST(avg_ctat AS DECIMAL(6,2)) AS avg_ctat, TRY_CAST(booking_value AS DECIMAL(10,2)) AS booking_value,
+         TRY_CAST(ride_distance AS DECIMAL(6,2)) AS ride_distance, TRY_CAST(driver_ratings AS DECIMAL(3,2)) AS driver_rating,
+         TRY_CAST(customer_rating AS DECIMAL(3,2)) AS customer_rating, payment_method
+  FROM latest),
+given AS (
+  SELECT b.*, st.status_name AS booking_status, v.vehicle_type_name AS vehicle_type, pl.location_name AS pickup_location,
+         dl.location_name AS drop_location, p.method_name AS payment_method
+  FROM bookings b LEFT JOIN booking_statuses st USING (status_id) LEFT JOIN vehicle_types v USING (vehicle_type_id)
+  LEFT JOIN locations pl ON b.pickup_location_id = pl.location_id LEFT JOIN locations dl ON b.drop_location_id = dl.location_id
+  LEFT JOIN payment_methods p USING (payment_method_id)),
+same AS (SELECT booking_id FROM (SELECT booking_id, {_MERGED_COLUMNS} FROM incoming
+                                 INTERSECT SELECT booking_id, {_MERGED_COLUMNS} FROM given))
+SELECT booking_id, CASE WHEN booking_id NOT IN (SELECT booking_id FROM given) THEN 'inserted'
+                        WHEN booking_id IN (FROM same) THEN 'unchanged' ELSE 'updated' END AS change, {_MERGED_COLUMNS}
+FROM incoming
+UNION ALL SELECT booking_id, 'unchanged', {_MERGED_COLUMNS} FROM given WHERE booking_id NOT IN (SELECT booking_id FROM incoming)
+"""

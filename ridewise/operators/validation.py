@@ -3,7 +3,8 @@
 Rules see the raw text before any cleaning. Every rule runs on every row and
 the reasons of all broken rules are joined with ``"; "`` in a fixed order, so a
 quarantined row says everything that is wrong with it. A rule whose column is
-absent from the feed is skipped; a NULL value in a present column is not.
+absent from the feed, or from the row's own file, is skipped; a NULL value in a
+present column is not.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.functions import flag_is_set, parse_number, strip_text
-from ridewise.schemas import HEADER_OF, MISSING_COLUMNS_MESSAGE, REQUIRED_FIELDS
+from ridewise.schemas import ABSENT_COLUMNS, HEADER_OF, MISSING_COLUMNS_MESSAGE, REQUIRED_FIELDS
 
 # Reason texts; ``{col}`` is the raw header of the offending column.
 NOT_NULL_REASON = "{col} is NULL"
@@ -86,8 +87,10 @@ def completed_fields_rule(columns: Sequence[str]) -> list[Column]:
     if "booking_status" not in columns:
         return []
     completed = F.col("_completed")
+    # The only rule that objects to a missing value of an optional column.
+    given = {c: ~F.array_contains(ABSENT_COLUMNS, c) if ABSENT_COLUMNS in columns else F.lit(True) for c in COMPLETED_FIELDS}
     return [
-        F.when(completed & _num(c).isNull(), F.lit(COMPLETED_FIELD_REASON.format(col=HEADER_OF[c])))
+        F.when(completed & given[c] & _num(c).isNull(), F.lit(COMPLETED_FIELD_REASON.format(col=HEADER_OF[c])))
         for c in COMPLETED_FIELDS if c in columns
     ]
 
@@ -197,6 +200,15 @@ def split_valid(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
+def valid_rows(annotated: DataFrame) -> DataFrame:
+    """The valid rows of annotated ones, with all columns.
+
+    Each row is kept or left out as a struct. A plain filter would be pushed below the
+    validation and repeat all of its parsing.
+    """
+    return annotated.select(F.inline(F.when(F.col("is_valid"), F.array(F.struct("*")))))
+
+
 def reject_reason_counts(annotated: DataFrame) -> DataFrame:
     """Number of rejected rows giving each single reason."""
     return (

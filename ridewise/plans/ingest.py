@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
-from ridewise.operators.validation import validate
+from ridewise.operators.validation import valid_rows, validate
 from ridewise.plans.core_load import transfer_to_core
 from ridewise.plans.steps import run_concurrently, step
 from ridewise.schemas import (
@@ -65,9 +65,7 @@ def reject_records(annotated: DataFrame, source_name: str = REJECT_SOURCE_NAME)
 
 def staged_rows(annotated: DataFrame, order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
     """Valid rows, cleaned, first per cleaned booking id in delivery order."""
-    valid = annotated.where(F.col("is_valid"))
-    cleaned = clean_feed(valid)
-    kept = keep_first(cleaned, ["booking_id"], order)
+    kept = keep_first(clean_feed(valid_rows(annotated)), ["booking_id"], order)
     return kept.select(*STAGED_SCHEMA.fieldNames())
 
 

@@ -92,6 +92,9 @@ DISTANCE_EDGES: list[float] = [0, 5, 10, 20, 50, 100, 500]
 DISTANCE_LABELS: list[str] = ["0-5km", "5-10km", "10-20km", "20-50km", "50-100km", "100+km"]
 DISTANCE_LABELS_DENSE: list[str] = ["0-5", "5-10", "10-20", "20-50", "50-100", "100+"]
 
+# Column of raw rows that names the feed columns their file does not have.
+ABSENT_COLUMNS = "_absent"
+
 POSITION_FIELDS: list[str] = ["file_name", "line_no", "batch_seq"]
 
 RAW_FEED_SCHEMA = T.StructType(

@@ -3,26 +3,42 @@
 All scans produce the same shape: the 21 feed columns as raw text, named as
 in staging, plus position columns that give delivery order. Null tokens are
 turned into NULL for CSV input only; JSON has a real null.
+
+Files may differ in their columns. A first pass over the lines describes every
+file in a small table: its columns, its rank and how many lines each split holds.
+The rows then join that table, so each knows its exact line number and which feed
+columns its file lacks, however many layouts there are. A file is read one line per record.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import os
-import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ridewise.functions import null_if_token
-from ridewise.operators.validation import missing_required_columns
-from ridewise.schemas import FEED_COLUMNS, FEED_FIELDS, FIELD_OF_HEADER, MISSING_COLUMNS_MESSAGE, RAW_FEED_SCHEMA
+from ridewise.functions import null_if_token, strip_text
+from ridewise.schemas import (
+    ABSENT_COLUMNS,
+    FEED_COLUMNS,
+    FEED_FIELDS,
+    HEADER_OF,
+    MISSING_COLUMNS_MESSAGE,
+    RAW_FEED_SCHEMA,
+    REQUIRED_FIELDS,
+)
+from ridewise.sources.tables import written
 
 SUPPORTED_EXTENSIONS = {".csv": "csv", ".json": "jsonl", ".jsonl": "jsonl"}
 
+# Tokens of a JSON line: a string with the colon that may follow it, and then a number that is a member's value.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"(?:\s*:\s*)?+'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?(?=\s*[,}])"
+# Control characters that no valid line holds; they mark where quotes go.
+_OPEN, _CLOSE = "\x01", "\x02"
+
 
 def null_tokens_to_null(df: DataFrame, columns: Sequence[str] = FEED_FIELDS) -> DataFrame:
     """Replace CSV null tokens by NULL in the given columns that exist."""
@@ -34,175 +50,168 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return null_tokens_to_null(spark.read.schema(RAW_FEED_SCHEMA).parquet(path))
 
 
-def _field_for_header(header: str) -> str:
-    return FIELD_OF_HEADER.get(header.strip().lower(), header)
-
+@dataclass(frozen=True)
+class Feed:
+    """Delivered files and their rows.
 
-def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """Header line of each CSV file: the first line of its first split. One line per file reaches the driver."""
-    lines = (
-        spark.read.text(list(paths))
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"), F.monotonically_increasing_id().alias("_order"))
-        .groupBy("path")
-        .agg(F.min_by("value", "_order").alias("header"))
-        .collect()
-    )
-    out = {}
-    for row in lines:
-        parsed = next(csv.reader(io.StringIO(row["header"] or "")), [])
-        out[row["path"]] = parsed
-    return out
-
-
-def scan_csv(
-    spark: SparkSession,
-    paths: Sequence[str],
-    multiline: bool = False,
-    check_required: bool = True,
-) -> DataFrame:
-    """Read headered CSV feed files into raw feed rows.
-
-    Headers are matched to feed columns without regard to case, so files whose
-    headers differ in spelling, order or optional columns are read group by
-    group and aligned by name; a missing optional column reads as NULL. Quotes
-    are unescaped by doubling, blank lines are skipped and short lines are
-    NULL-padded. Position columns: ``file_name`` (the file's path), ``batch_seq``
-    (the file's rank in path order) and ``line_no`` (the 1-based number of the
-    data row within its file).
-
-    A file without one of the six required columns fails the scan before any
-    row is read.
+    ``files`` has a row per file: file_name, batch_seq (its rank in path order) and the feed
+    columns it lacks. ``rows`` has the raw rows with file_name, line_no and batch_seq, and
+    the columns their file lacks.
     """
-    headers = csv_headers(spark, paths)
-    if check_required:
-        for path, header in sorted(headers.items()):
-            missing = missing_required_columns([_field_for_header(h) for h in header])
-            if missing:
-                raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{missing} in {path}")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in headers.items():
-        groups.setdefault(tuple(header), []).append(path)
-    order_map = _rank_map(sorted(headers))
-    frames = [_read_csv_group(spark, files, list(header), order_map, multiline) for header, files in groups.items()]
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out
-
-
-def _read_csv_group(
-    spark: SparkSession, files: list[str], header: list[str], order_map: Column, multiline: bool,
-) -> DataFrame:
-    """Read CSV files sharing one header into raw feed rows with positions."""
-    fields = [_field_for_header(h) for h in header]
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .csv(files)
-    )
-    # Position: file, split start, then the row's increasing id inside the split.
-    df = df.select(
-        *[F.col(f"`{h}`").alias(name) for h, name in zip(header, fields)],
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    df = line_numbers(df, "file_name", "_block", "_row")
-    return null_tokens_to_null(df.select(
-        "file_name",
-        "line_no",
-        order_map[_norm_path(F.col("file_name"))].alias("batch_seq"),
-        *[F.col(c) if c in fields else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS],
-    ))
 
+    files: DataFrame
+    rows: DataFrame
 
-def json_field(record_map: Column, header: str) -> Column:
-    """Value of a raw header in a parsed record, matching the key without regard to case."""
-    target = header.lower()
-    hits = F.filter(F.map_entries(record_map), lambda e: F.lower(e["key"]) == F.lit(target))
-    return F.try_element_at(hits, F.lit(1))["value"]
+    def require_columns(self) -> Feed:
+        """Fail when a file lacks a required column; no row has been read into a table by then."""
+        bad = self.files.where(missing_required().isNotNull()).orderBy("file_name").select("file_name", missing_required()).first()
+        if bad:
+            raise ValueError(f"{MISSING_COLUMNS_MESSAGE}{bad[1]} in {bad[0]}")
+        return self
 
 
-def parse_json_records(df: DataFrame, record_col: str = "record") -> DataFrame:
-    """Parse one JSON object per row into raw feed columns, plus ``_parsed``.
+def missing_required() -> Column:
+    """Raw headers of the required columns that a file lacks, in reporting order; NULL when it has all."""
+    lacking = [F.when(F.array_contains(ABSENT_COLUMNS, c), F.lit(HEADER_OF[c])) for c in REQUIRED_FIELDS]
+    return F.nullif(F.concat_ws(", ", *lacking), F.lit("")).alias("missing_columns")
 
-    Numbers keep the text they were written with, strings are kept verbatim,
-    unknown keys are ignored and a missing key or JSON null gives NULL.
-    ``_parsed`` is false for a line that is not a JSON object.
-    """
-    parsed = F.from_json(F.col(record_col), T.MapType(T.StringType(), T.StringType()))
-    with_map = df.withColumn("_record_map", parsed)
-    return with_map.select(
-        *[c for c in df.columns if c != record_col],
-        *[json_field(F.col("_record_map"), header).alias(name) for header, name in FEED_COLUMNS],
-        F.col("_record_map").isNotNull().alias("_parsed"),
-        F.col(record_col).alias("_record"),
-    )
 
+def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is worked out once per row, however many later expressions read it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], skip_blank: bool) -> DataFrame:
+    """The files' lines with their split and an id that increases line by line within it."""
+    lines = spark.read.text(list(paths))
+    if skip_blank:
+        lines = lines.where(F.length(strip_text(F.col("value"))) > 0)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value")
 
-def line_numbers(df: DataFrame, file_col: str, block_col: str, row_col: str) -> DataFrame:
-    """Replace split-local positions by exact 1-based line numbers within each file.
 
-    ``block_col`` is the byte offset of the row's split and ``row_col`` an id
-    that increases row by row within a split. Line numbers come from per-split
-    row counts and their running sums per file: a small table with one row per
-    split, so no file's rows are ever gathered in one task.
+def _describe(lines: DataFrame, *about: Column) -> DataFrame:
+    """One stored row per split: its first line id, the file's lines before it, and the aggregates ``about`` it."""
+    splits = written(lines.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"), *about), "splits")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+
+
+def _manifest(splits: DataFrame, files: DataFrame) -> DataFrame:
+    """The stored manifest: where each split starts, and its file's rank in path order and columns.
+
+    It is stored so that Spark knows its size and sends it to the rows where it is small.
+    The window sees one row per file.
     """
-    splits = df.groupBy(file_col, block_col).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(row_col).alias("_first")
-    )
-    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        file_col, block_col, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
-    )
-    return (
-        df.join(splits, [file_col, block_col])
-        .withColumn("line_no", (F.col("_before") + F.col(row_col) - F.col("_first") + 1).cast("long"))
-        .drop(block_col, row_col, "_first", "_before")
-    )
+    ranked = files.withColumn("batch_seq", (F.row_number().over(Window.orderBy("file_name")) - 1).cast("long"))
+    return written(splits.select("file_name", "_block", "_first", "_before").join(ranked, "file_name"), "manifest")
+
+
+def _files(manifest: DataFrame) -> DataFrame:
+    return manifest.where("_before = 0").select("file_name", "batch_seq", ABSENT_COLUMNS)
+
 
+def _numbered(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The lines with their 1-based number within the file and what is known about their file."""
+    number = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
+    return lines.join(manifest, ["file_name", "_block"]).withColumn("line_no", number)
 
-def scan_jsonl(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read JSON-lines feed files into raw feed rows plus ``_parsed`` and ``_record``.
 
-    Lines are read as text, so one bad line never hides the others.
-    ``line_no`` is the exact 1-based line within the file and ``batch_seq``
-    the file's rank in path order. Blank lines are skipped.
+def open_csv(spark: SparkSession, paths: Sequence[str]) -> Feed:
+    """Open headered CSV feed files.
+
+    Headers are matched to feed columns without regard to case, in any order; other
+    columns are ignored. Quotes are unescaped by doubling, blank lines are skipped, short
+    lines are NULL-padded, and null tokens and columns that the file lacks read as NULL.
+    ``line_no`` is the number of the data row within its file.
     """
-    lines = spark.read.text(list(paths))
-    order_map = _file_order(lines)
-    text = lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("record"),
-    )
-    text = line_numbers(text, "file_name", "_block", "_row")
-    text = text.where(F.length(F.btrim(F.col("record"))) > 0)
-    text = text.withColumn("batch_seq", order_map[_norm_path(F.col("file_name"))])
-    return parse_json_records(text.select("file_name", "line_no", "batch_seq", "record"))
+    lines = _lines(spark, paths, skip_blank=True)
+    splits = _describe(lines, F.min_by("value", "_row").alias("_head"))
+    heads = splits.groupBy("file_name").agg(F.min_by("_head", "_block").alias("_head"))
+    width = heads.agg(F.max(F.size(F.split("_head", ",")))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
+
+    def with_values(df: DataFrame, line: str) -> DataFrame:
+        parsed = _with(df, "_parsed", F.from_csv(line, F.lit(schema), {"escape": '"', "mode": "PERMISSIVE"}))
+        return _with(parsed, "_values", F.array(*(F.col(f"_parsed.c{i}") for i in range(width))))
+
+    names = F.transform("_values", lambda h: F.lower(strip_text(F.replace(h, F.lit("\ufeff"), F.lit("")))))
+    places = F.array(*(F.coalesce(F.array_position("_names", header.lower()), F.lit(0)) for header, _ in FEED_COLUMNS))
+    lacking = F.filter(F.array(*map(F.lit, FEED_FIELDS)), lambda _, i: F.get("_places", i) == 0)
+    described = _with(_with(with_values(heads, "_head"), "_names", names), "_places", places)
+    manifest = _manifest(splits, described.select("file_name", "_places", lacking.alias(ABSENT_COLUMNS)))
+    rows = with_values(_numbered(lines, manifest), "value")
+    fields = [F.get("_values", F.get("_places", F.lit(i)).cast("int") - 1).alias(c) for i, c in enumerate(FEED_FIELDS)]
+    # The header is the first line, so data rows count from 1 behind it.
+    rows = rows.where("line_no > 1").select("file_name", (F.col("line_no") - 1).alias("line_no"), "batch_seq", *fields, ABSENT_COLUMNS)
+    return Feed(_files(manifest), null_tokens_to_null(rows))
+
+
+def scan_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Raw rows of headered CSV feed files; a file without one of the required columns fails the scan."""
+    return open_csv(spark, paths).require_columns().rows
+
+
+def json_members(line: str | Column) -> Column:
+    """Members of a JSON object as text; NULL for a line that is anything else.
+
+    Strings are decoded, and numbers keep the text they were written with. The whole
+    line must be one object by the JSON standard.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    marked = F.regexp_replace(line, f"({_JSON_STRING})({_JSON_NUMBER})?", f"$1{_OPEN}$2{_CLOSE}")
+    quoted = F.translate(F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit("")), _OPEN + _CLOSE, '""')
+    # An empty object after the line shows that the line ended where its object did.
+    both = F.from_json(F.concat(F.lit("["), quoted, F.lit(",{}]")), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & ~line.rlike(f"[{_OPEN}{_CLOSE}]"), F.get(both, F.lit(0)))
 
 
-def _norm_path(col_or_str):
-    """Local-file URIs come as ``file:/x`` from metadata and ``file:///x`` from listings."""
-    if isinstance(col_or_str, str):
-        return re.sub(r"^file:/+", "file:/", col_or_str)
-    return F.regexp_replace(col_or_str, r"^file:/+", "file:/")
+def json_field(members: str | Column, header: str) -> Column:
+    """Value of a raw header among a record's members, matching the key without regard to case."""
+    hits = F.filter(F.map_entries(members), lambda e: F.lower(e["key"]) == F.lit(header.lower()))
+    return F.get(hits, F.lit(0))["value"]
 
 
-def _rank_map(files: Sequence[str]) -> Column:
-    """Literal map from file path to its rank; built from file listings, not data."""
-    pairs = [x for i, p in enumerate(files) for x in (F.lit(_norm_path(p)), F.lit(i).cast("long"))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")
+def parse_json_records(df: DataFrame, record_col: str = "record") -> DataFrame:
+    """Parse one JSON object per row into raw feed columns, plus ``_parsed`` and the line as ``_record``.
+
+    Unknown keys are ignored and a missing key or JSON null gives NULL. ``_parsed`` is false
+    for a line that is not a JSON object.
+    """
+    parsed = _with(df, "_members", json_members(record_col))
+    return parsed.select(
+        *[c for c in df.columns if c != record_col],
+        *[json_field("_members", header).alias(name) for header, name in FEED_COLUMNS],
+        F.col("_members").isNotNull().alias("_parsed"),
+        F.col(record_col).alias("_record"),
+    )
 
 
-def _file_order(df: DataFrame) -> Column:
-    return _rank_map(sorted(_norm_path(p) for p in df.inputFiles()))
+def open_jsonl(spark: SparkSession, paths: Sequence[str]) -> Feed:
+    """Open JSON-lines feed files; rows also have ``_parsed`` and ``_record``.
+
+    Lines are read as text, so one bad line never hides the others. A file's columns are all
+    keys of its objects. ``line_no`` is the line's number within its file; blank lines are skipped.
+    """
+    lines = _lines(spark, paths, skip_blank=False)
+    keys = _with(lines, "_keys", F.transform(F.map_keys(json_members("value")), lambda k: F.lower(k)))
+    splits = _describe(keys, *(
+        F.coalesce(F.bool_or(F.array_contains("_keys", header.lower())), F.lit(False)).alias(name) for header, name in FEED_COLUMNS))
+    found = splits.groupBy("file_name").agg(*(F.bool_or(c).alias(c) for c in FEED_FIELDS))
+    lacking = F.array_compact(F.array(*(F.when(~F.col(c), F.lit(c)) for c in FEED_FIELDS)))
+    manifest = _manifest(splits, found.select("file_name", lacking.alias(ABSENT_COLUMNS)))
+    rows = _numbered(lines, manifest).where(F.length(strip_text(F.col("value"))) > 0)
+    return Feed(_files(manifest), parse_json_records(
+        rows.select("file_name", "line_no", "batch_seq", ABSENT_COLUMNS, F.col("value").alias("record"))))
+
+
+def scan_jsonl(spark: SparkSession, paths: Sequence[str], check_required: bool = True) -> DataFrame:
+    """Raw rows of JSON-lines feed files; a file none of whose objects has a required key fails the scan."""
+    feed = open_jsonl(spark, paths)
+    return (feed.require_columns() if check_required else feed).rows
 
 
 def scan_by_extension(spark: SparkSession, *paths: str) -> DataFrame:

@@ -6,20 +6,32 @@ retried load replaces only its own partial output and a finished load is never
 written twice. A store may sit on top of a read-only base folder holding
 earlier tables as ``<name>.parquet``; reads return the base rows plus every
 load, and writes only ever go to the root.
+
+Rows change through ``upsert``. It keeps the table in hash buckets of its key and
+writes only the buckets that change, into a new folder. A version, one small file
+that says where each bucket lies, then takes effect in one step; until it is
+written to the end, readers see the version before. Loads appended later are read
+besides the buckets, and the next upsert takes them in.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewise.operators.cleaning import conform
 from ridewise.schemas import CORE_SCHEMAS, OTHER_SCHEMAS, RAW_FEED_SCHEMA
 
+#: Rows of a bucket of an upserted table, on average, when its buckets are first laid out.
+BUCKET_ROWS = 2_000_000
+
+VERSION_SCHEMA = "buckets int, folders map<int,string>, loads array<string>"
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {**CORE_SCHEMAS, **OTHER_SCHEMAS, "ride_feed": RAW_FEED_SCHEMA}
 
 
@@ -72,6 +84,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that later steps do not repeat its work."""
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class TableStore:
     """Tables as folders of once-written loads, optionally layered over a base folder."""
 
@@ -86,27 +105,71 @@ class TableStore:
     def load_dir(self, name: str, load_id: str) -> str:
         return f"{self.table_dir(name)}/{load_id}"
 
-    def finished_loads(self, name: str) -> list[str]:
-        """Folders of the table's loads that were written to the end; what a broken load left is not among them."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(name)}/*/_SUCCESS")
+    def _finished(self, folder: str) -> list[str]:
+        """Sub-folders of ``folder`` that were written to the end; what a broken write left is not among them."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
         files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return [mark.getPath().getParent().toString() for mark in files.globStatus(marks) or []]
 
+    def finished_loads(self, name: str) -> list[str]:
+        """Folders of the table's finished loads."""
+        return self._finished(self.table_dir(name))
+
     def schema(self, name: str) -> T.StructType:
         return TABLE_SCHEMAS[name]
 
-    def read(self, name: str) -> DataFrame:
-        """Base rows plus every finished load of the table; empty with its schema when none."""
-        paths = []
-        if self.base_dir is not None:
-            base = table_path(self.base_dir, name)
-            if path_exists(self.spark, base):
-                paths.append(base)
-        paths += self.finished_loads(name)
+    def _version(self, name: str) -> tuple[int, Row | None]:
+        """Number and content of the table's latest version; 0 and None for a table that was never upserted."""
+        versions = {int(f.rsplit("/", 1)[1]): f for f in self._finished(f"{self.root}/{name}.versions")}
+        if not versions:
+            return 0, None
+        return max(versions), self.spark.read.schema(VERSION_SCHEMA).parquet(versions[max(versions)]).first()
+
+    def _fresh_paths(self, name: str, version: Row | None) -> list[str]:
+        """What the version does not hold yet: later loads, or without a version the base table and all loads."""
+        if version is not None:
+            return [f for f in self.finished_loads(name) if f.rsplit("/", 1)[1] not in version.loads]
+        base = [table_path(self.base_dir, name)] if self.base_dir is not None else []
+        return [b for b in base if path_exists(self.spark, b)] + self.finished_loads(name)
+
+    def _read_paths(self, name: str, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
+    def read(self, name: str) -> DataFrame:
+        """The table as it stands: its latest version, or else the base rows, and every later load."""
+        _, version = self._version(name)
+        buckets = list(version.folders.values()) if version else []
+        return self._read_paths(name, buckets + self._fresh_paths(name, version))
+
+    def upsert(self, name: str, rows: DataFrame, key: str) -> int:
+        """Replace the stored rows that share a ``key`` with ``rows``, and add the rest of ``rows``.
+
+        ``rows`` must be stored data (it is read more than once) with one row per key and no
+        NULL key. Returns how many buckets were written: none without rows. One upsert of a
+        table may run at a time. Folders of earlier versions stay, for readers still at work.
+        """
+        if rows.isEmpty():
+            return 0
+        number, version = self._version(name)
+        loads = [f.rsplit("/", 1)[1] for f in self.finished_loads(name)]
+        fresh = self._read_paths(name, self._fresh_paths(name, version))
+        count = version.buckets if version else max(1, ceil(fresh.count() / BUCKET_ROWS))
+        bucket = F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("bucket")
+        rows = conform(rows, self.schema(name))
+        # One number per bucket reaches the driver.
+        touched = {r.bucket for r in rows.select(bucket).union(fresh.select(bucket)).distinct().collect()}
+        old = dict(version.folders) if version else {}
+        stored = self._read_paths(name, [f for b, f in old.items() if b in touched]).unionByName(fresh)
+        merged = stored.join(rows.select(key), key, "left_anti").select(*rows.columns).unionByName(rows)
+        folder = f"{self.root}/{name}.buckets/{uuid.uuid4().hex}"
+        merged.withColumn("bucket", bucket).repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(folder)
+        folders = old | {b: f"{folder}/bucket={b}" for b in touched}
+        self.spark.createDataFrame([(count, folders, loads)], VERSION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/{name}.versions/{number + 1}")
+        return len(touched)
+
     def read_except(self, name: str, load_id: str) -> DataFrame:
         """The table without load ``load_id``: what earlier loads left, for a retried load."""
         df = self.read(name)

@@ -114,7 +114,7 @@ def test_jsonl_scan_keys_without_case_and_malformed_lines(spark, tmp_path):
         json.dumps({"Booking ID": None, "Ride Distance": 1}),
     ]
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
-    rows = scan_jsonl(spark, [str(path)]).orderBy("line_no").collect()
+    rows = scan_jsonl(spark, [str(path)], check_required=False).orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == [1, 2, 3]
     assert rows[0]["booking_id"] == "007" and rows[0]["booking_value"] == "87.0"
     assert rows[0]["reason_for_cancelling_by_customer"] == "late"

@@ -62,6 +62,7 @@ CASES = {
     "load_cancellations": (jobs.load_cancellations, feed_statements.LOAD_CANCELLATIONS_SQL),
     "load_incomplete_rides": (jobs.load_incomplete_rides, feed_statements.LOAD_INCOMPLETE_RIDES_SQL),
     "stage_to_core": (jobs.stage_to_core, feed_statements.STAGE_TO_CORE_SQL),
+    "merge_latest_bookings": (jobs.merge_latest_bookings, feed_statements.MERGE_LATEST_BOOKINGS_SQL),
     "run_summary": (jobs.run_summary, feed_statements.RUN_SUMMARY_SQL),
     "quality_by_file": (jobs.quality_by_file, feed_statements.QUALITY_BY_FILE_SQL),
 }
