@@ -38,10 +38,12 @@ def title_case(col: Column) -> Column:
     a space. A marker and a space are put after every non-letter, ``initcap``
     capitalises the letter that follows each space, and the markers with their
     spaces are removed again. All steps are built-in, code-generated
-    expressions.
+    expressions. A dotted capital I is two characters in lower case, and becomes one
+    again where it starts a word.
     """
-    marked = F.regexp_replace(F.lower(col), r"(\P{L})", "$1" + _WORD_MARK + " ")
-    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
+    marked = F.initcap(F.regexp_replace(col, r"(\P{L})", "$1" + _WORD_MARK + " "))
+    dotted = F.when(col.contains("İ"), F.regexp_replace(marked, f"I\u0307(?!{_WORD_MARK})", "İ")).otherwise(marked)
+    return F.replace(dotted, F.lit(_WORD_MARK + " "), F.lit(""))
 
 
 def standardize_category(col: Column) -> Column:

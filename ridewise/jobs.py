@@ -22,15 +22,18 @@ from ridewise.functions import (
     standardize_category,
     standardize_id,
 )
-from ridewise.operators import audit, core, dashboard, reports, validation
+from ridewise.operators import audit, core, dashboard, fares, reports, validation
 from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, drop_seen, keep_first
-from ridewise.plans.core_load import transfer_to_core
-from ridewise.plans.ingest import annotate, reject_records, staged_rows
+from ridewise.operators.profile import profile_feed
+from ridewise.plans import export
+from ridewise.plans.core_load import extend_names_and_customers, transfer_to_core
+from ridewise.plans.ingest import annotate, ingest, quarantine, staged_rows
 from ridewise.plans.merge import merge_latest
-from ridewise.schemas import CATEGORY_FIELDS, CORE_LOAD_ORDER, FLAG_FIELDS, NUMERIC_FIELDS
+from ridewise.plans.replay import replay_rejects
+from ridewise.schemas import CATEGORY_FIELDS, CORE_LOAD_ORDER, FEED_FIELDS, FLAG_FIELDS, NUMERIC_FIELDS
 from ridewise.sources.feed import json_members, parse_json_records, read_feed_table
-from ridewise.sources.tables import TableStore, new_work_dir, read_table, table_path
+from ridewise.sources.tables import TableStore, new_work_dir, read_table, table_path, written
 
 # Parameters of the dashboard's sample filter.
 DASHBOARD_START = dt.date(2024, 3, 1)
@@ -80,9 +83,31 @@ rule_driver_reason = _rule("driver_reason")
 rule_cancel_incomplete = _rule("cancel_incomplete")
 
 
-def reject_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine records of the rejected feed rows."""
-    return reject_records(annotate(_feed(spark, tables_dir)))
+def reject_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected feed rows as appended to the reject table."""
+    store = TableStore(spark, new_work_dir(spark, "rejects"))
+    quarantine(store, written(annotate(_feed(spark, tables_dir)), "annotated"), "feed")
+    return store.read_load("rejects", "feed").select("file_name", "line_no", "source_name", "raw_record", "reject_reason")
+
+
+def replay_withdrawn_reason_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings that the quarantine gives back once a cancellation reason no longer needs its flag."""
+    store = TableStore(spark, new_work_dir(spark, "replay"), base_dir=tables_dir)
+    ingest(_feed(spark, tables_dir), store)
+    return replay_rejects(store, ["customer_reason", "driver_reason"]).select("booking_id", "file_name", "line_no", "batch_seq")
+
+
+def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table after tables of other shapes were appended to it."""
+    store = TableStore(spark, new_work_dir(spark, "conform"))
+    for name in ("bookings", "cancellations", "vehicle_types"):
+        store.append("staging", _t(spark, tables_dir, name), name)
+    return store.read("staging").select(FEED_FIELDS)
+
+
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feed column holds in each delivered batch."""
+    return profile_feed(_feed(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,8 +246,14 @@ def _deltas(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def fact_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New booking facts from the staged rows."""
-    return _deltas(spark, tables_dir)["bookings"]
+    """The booking facts that the staged rows add, appended once lookups and customers are extended."""
+    store = TableStore(spark, new_work_dir(spark, "facts"), base_dir=tables_dir)
+    staged = written(_staged(spark, tables_dir), "staged")
+    tables = [t for _, t, _ in core.FACT_REFERENCES]
+    extend_names_and_customers(store, staged, "feed", list(dict.fromkeys(tables)), count=False)
+    lookups = {t: store.read(t) for t in tables}
+    store.append("bookings", core.new_bookings(staged, store.read("bookings"), lookups), "feed")
+    return store.read_load("bookings", "feed")
 
 
 def load_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +329,17 @@ def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_report_suite(_core(spark, tables_dir)).table(spark)
 
 
+def report_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the five report families, one per row."""
+    from ridewise.plans.report_suite import report_figures as figures
+    return figures(spark, _core(spark, tables_dir))[0]
+
+
+def export_wide_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide booking table, written by month under the checkpoint folder."""
+    return export.export_wide_bookings(_core(spark, tables_dir), new_work_dir(spark, "wide-bookings"))
+
+
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.integrity_audit(_core(spark, tables_dir))
 
@@ -408,6 +450,23 @@ def customer_booking_summary(spark, tables_dir):
     )
 
 
+def net_lost_revenue(spark, tables_dir):
+    return reports.net_lost_revenue(
+        _t(spark, tables_dir, "cancellations"), _t(spark, tables_dir, "cancellation_reasons"),
+        _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "booking_statuses"),
+    )
+
+
+def unmet_demand(spark, tables_dir):
+    return reports.unmet_demand(
+        _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "booking_statuses"), _t(spark, tables_dir, "locations")
+    )
+
+
+def estimate_missing_values(spark, tables_dir):
+    return fares.estimate_missing_values(_t(spark, tables_dir, "bookings"))
+
+
 # --- dashboard --------------------------------------------------------------
 
 def _view_tables(spark, tables_dir):

@@ -386,3 +386,37 @@ SELECT booking_id, CASE WHEN booking_id NOT IN (SELECT booking_id FROM given) TH
 FROM incoming
 UNION ALL SELECT booking_id, 'unchanged', {_MERGED_COLUMNS} FROM given WHERE booking_id NOT IN (SELECT booking_id FROM incoming)
 """
+
+_KEPT_RULES = [c for rule, cases in RULE_CASES.items() if rule not in ("customer_reason", "driver_reason") for c in cases]
+REPLAY_SQL = f"""
+WITH {STAGED_CTE},
+recoverable AS (SELECT {ident('booking_id')} AS booking_id, file_name, line_no, batch_seq FROM annotated
+                WHERE reject_reason IS NOT NULL AND {_reason(_KEPT_RULES)} IS NULL)
+SELECT booking_id, file_name, line_no, batch_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY batch_seq, line_no, file_name) AS rn FROM recoverable
+  WHERE booking_id NOT IN (SELECT booking_id FROM staged)) WHERE rn = 1
+"""
+
+_SHARED_COLUMNS = {
+    "bookings": ["booking_date", "booking_time", "booking_id", "customer_id", "avg_vtat", "avg_ctat", "booking_value",
+                 "ride_distance", "customer_rating"],
+    "cancellations": ["booking_id"],
+}
+CONFORM_TO_TABLE_SQL = " UNION ALL ".join(
+    "SELECT " + ", ".join(f"{c if c in shared else 'NULL'} AS {c}" for c in FEED_FIELDS) + f" FROM {table}"
+    for table, shared in _SHARED_COLUMNS.items()
+)
+
+EXPORT_WIDE_BOOKINGS_SQL = """
+SELECT b.booking_id, date_trunc('month', b.booking_date)::DATE AS booking_month, b.booking_date, b.booking_time,
+       st.status_name AS booking_status, b.customer_id, v.vehicle_type_name AS vehicle_type, pl.location_name AS pickup_location,
+       dl.location_name AS drop_location, b.avg_vtat, b.avg_ctat, b.booking_value, b.ride_distance, b.driver_rating,
+       b.customer_rating, p.method_name AS payment_method, c.cancelled_by, cr.reason_description AS cancellation_reason,
+       i.booking_id IS NOT NULL AS is_incomplete, ir.reason_description AS incomplete_reason
+FROM bookings b LEFT JOIN booking_statuses st ON b.status_id = st.status_id
+LEFT JOIN vehicle_types v ON b.vehicle_type_id = v.vehicle_type_id
+LEFT JOIN locations pl ON b.pickup_location_id = pl.location_id LEFT JOIN locations dl ON b.drop_location_id = dl.location_id
+LEFT JOIN payment_methods p ON b.payment_method_id = p.payment_method_id
+LEFT JOIN cancellations c ON b.booking_id = c.booking_id LEFT JOIN cancellation_reasons cr ON c.reason_id = cr.reason_id
+LEFT JOIN incomplete_rides i ON b.booking_id = i.booking_id LEFT JOIN incomplete_reasons ir ON i.reason_id = ir.reason_id
+"""

@@ -14,7 +14,7 @@ the same names; the tests compare each report with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -579,3 +579,76 @@ SELECT month_start, customers, returning_customers,
        100.0::DOUBLE * returning_customers / customers AS returning_pct
 FROM per ORDER BY month_start
 """
+
+# --- demand and recovered cancellations --------------------------------------
+
+
+def unmet_demand(bookings: DataFrame, statuses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per pickup location, weekday (1 Monday) and hour: bookings, those without a driver, and the mean waiting time."""
+    no_driver = statuses.where(F.col("status_name") == "No Driver Found").select("status_id", F.lit(1).alias("_missed"))
+    pickups = locations.select(F.col("location_id").alias("pickup_location_id"), "location_name")
+    placed = (bookings.where("booking_date IS NOT NULL AND booking_time IS NOT NULL")
+              .join(pickups, "pickup_location_id").join(no_driver, "status_id", "left"))
+    weekday = (F.weekday("booking_date") + 1).alias("weekday")
+    hour = F.substring("booking_time", 1, 2).cast("int").alias("hour")
+    waiting = F.try_divide(F.sum(F.col("avg_vtat").cast("decimal(20,2)")).cast("double"), F.count("avg_vtat").cast("double"))
+    return placed.groupBy("location_name", weekday, hour).agg(
+        F.count("*").alias("bookings"), F.count("_missed").alias("no_driver"),
+        (F.count("_missed") / F.count("*")).alias("no_driver_share"), waiting.alias("avg_vtat"))
+
+
+UNMET_DEMAND_SQL = """
+SELECT l.location_name, isodow(b.booking_date)::INTEGER AS weekday, b.booking_time[1:2]::INTEGER AS hour, count(*) AS bookings,
+       count(s.status_id) AS no_driver, count(s.status_id)::DOUBLE / count(*) AS no_driver_share,
+       sum(b.avg_vtat)::DOUBLE / nullif(count(b.avg_vtat), 0) AS avg_vtat
+FROM bookings b JOIN locations l ON b.pickup_location_id = l.location_id
+LEFT JOIN booking_statuses s ON b.status_id = s.status_id AND s.status_name = 'No Driver Found'
+WHERE b.booking_date IS NOT NULL AND b.booking_time IS NOT NULL GROUP BY ALL
+"""
+
+RECOVERY_SECONDS = 3600
+
+
+def net_lost_revenue(
+    cancellations: DataFrame, reasons: DataFrame, bookings: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """Cancellations per party and reason, those followed by a completed ride within the hour, and the revenue lost.
+
+    A customer's rides are dealt by the hour. Completed rides also join the hour before, where a ride
+    cancelled late in it looks for them, so an hour holds all that its cancellations need. That
+    takes one shuffle and spreads a customer with very many rides over as many tasks as hours.
+    """
+    clock = F.split("booking_time", ":")
+    seconds = F.datediff("booking_date", F.lit("1970-01-01").cast("date")).cast("long") * 86400 + (
+        clock[0].cast("long") * 3600 + clock[1].cast("long") * 60 + clock[2].cast("long"))
+    completed = statuses.where(F.col("status_name") == "Completed").select("status_id")
+    timed = bookings.select("booking_id", "customer_id", "status_id", seconds.alias("at"))
+    hour = F.expr(f"at div {RECOVERY_SECONDS}")
+
+    lost = cancellations.join(timed, "booking_id", "left").select(
+        "cancelled_by", "reason_id", "customer_id", "at", hour.alias("hour"), F.lit(None).cast("long").alias("done"))
+    rides = timed.where("at IS NOT NULL").join(completed, "status_id", "left_semi").select(
+        F.lit(None).cast("string").alias("cancelled_by"), F.lit(None).cast("long").alias("reason_id"), "customer_id", "at",
+        F.explode(F.array(hour, hour - 1)).alias("hour"), F.col("at").alias("done"))
+    # Cancellations without a time can't be recovered, and would all meet in one group.
+    soon = Window.partitionBy("customer_id", "hour").orderBy("at").rangeBetween(1, RECOVERY_SECONDS)
+    followed = (lost.where("at IS NOT NULL").unionByName(rides).withColumn("recovered", F.min("done").over(soon).isNotNull())
+                .where("done IS NULL").select("cancelled_by", "reason_id", "recovered"))
+    every = followed.unionByName(lost.where("at IS NULL").select("cancelled_by", "reason_id", F.lit(False).alias("recovered")))
+    counts = (every.groupBy("cancelled_by", "reason_id").agg(F.count("*").alias("n"), F.count_if("recovered").alias("back"))
+              .join(reasons.select("reason_id", "reason_description"), "reason_id", "left")
+              .groupBy("cancelled_by", "reason_description").agg(F.sum("n").alias("cancellations"), F.sum("back").alias("recovered")))
+    value = avg_completed_value(bookings, statuses).scalar()
+    return counts.withColumn("lost_revenue", (F.col("cancellations") - F.col("recovered")) * value)
+
+
+NET_LOST_REVENUE_SQL = f"""
+WITH timed AS (SELECT booking_id, customer_id, status_id, booking_date + booking_time::TIME AS moment FROM bookings),
+done AS (SELECT customer_id, moment FROM timed JOIN booking_statuses USING (status_id) WHERE status_name = 'Completed' AND moment IS NOT NULL),
+lost AS (SELECT c.cancelled_by, r.reason_description,
+                EXISTS (FROM done d WHERE d.customer_id = t.customer_id AND d.moment > t.moment AND d.moment <= t.moment + INTERVAL 60 MINUTE) AS back
+         FROM cancellations c LEFT JOIN timed t USING (booking_id) LEFT JOIN cancellation_reasons r ON c.reason_id = r.reason_id)
+SELECT cancelled_by, reason_description, count(*) AS cancellations, count(*) FILTER (back) AS recovered,
+       count(*) FILTER (NOT back) * (SELECT avg_completed_value FROM ({AVG_COMPLETED_VALUE_SQL})) AS lost_revenue
+FROM lost GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ present column is not.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,11 +171,13 @@ def flag_rule(df: DataFrame, rule: str, keep: Sequence[str] = ("file_name", "lin
 def validate(
     df: DataFrame,
     extra_rules: Sequence[tuple[Column, str]] = (),
+    withdrawn: Collection[str] = (),
 ) -> DataFrame:
     """Add ``reject_reason`` (all broken rules, NULL when none) and ``is_valid``.
 
     ``extra_rules`` are ``(predicate, reason)`` pairs appended after the
-    built-in rules, so a team can add checks without editing this module.
+    built-in rules, so a team can add checks without editing this module, and
+    ``withdrawn`` names built-in rules that do not apply.
     One projection computes every rule, so the check is a single narrow stage.
     Raw feed headers are accepted and renamed to staging names first.
     """
@@ -185,8 +187,9 @@ def validate(
     require_columns(df.columns)
     parsed = with_parsed_inputs(df)
     parts: list[Column] = []
-    for rule in RULES.values():
-        parts.extend(rule(df.columns))
+    for name, rule in RULES.items():
+        if name not in withdrawn:
+            parts.extend(rule(df.columns))
     parts.extend(F.when(pred, F.lit(reason)) for pred, reason in extra_rules)
     reason = _joined(parts)
     annotated = parsed.withColumn("reject_reason", reason)

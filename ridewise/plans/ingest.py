@@ -10,6 +10,7 @@ a stable, columnar input.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -19,19 +20,23 @@ from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
 from ridewise.operators.validation import valid_rows, validate
 from ridewise.plans.core_load import transfer_to_core
-from ridewise.plans.steps import run_concurrently, step
+from ridewise.plans.steps import log, run_concurrently, step
 from ridewise.schemas import (
+    ABSENT_COLUMNS,
     FEED_COLUMNS,
     MALFORMED_JSON_REASON,
+    MISSING_COLUMNS_MESSAGE,
+    POSITION_FIELDS,
     REJECT_SOURCE_NAME,
     STAGED_SCHEMA,
 )
-from ridewise.sources.tables import TableStore
+from ridewise.sources.feed import Feed, missing_required
+from ridewise.sources.tables import TableStore, written
 
 
-def annotate(raw: DataFrame) -> DataFrame:
-    """Validate raw rows; JSON lines that did not parse are rejected as malformed."""
-    annotated = validate(raw)
+def annotate(raw: DataFrame, withdrawn: Collection[str] = ()) -> DataFrame:
+    """Validate raw rows, without the ``withdrawn`` rules; JSON lines that did not parse are rejected as malformed."""
+    annotated = validate(raw, withdrawn=withdrawn)
     if "_parsed" in raw.columns:
         reason = F.when(~F.col("_parsed"), F.lit(MALFORMED_JSON_REASON)).otherwise(F.col("reject_reason"))
         annotated = annotated.withColumn("reject_reason", reason).withColumn(
@@ -51,21 +56,23 @@ def raw_record_json(df: DataFrame) -> Column:
     return as_json
 
 
-def reject_records(annotated: DataFrame, source_name: str = REJECT_SOURCE_NAME) -> DataFrame:
-    """Quarantine records of the rejected rows: source, raw JSON and reasons."""
+def quarantine(store: TableStore, annotated: DataFrame, load_id: str, source_name: str = REJECT_SOURCE_NAME,
+               load_time: Column | None = None) -> None:
+    """Append the rejected rows to the reject table, with new ids after the largest one and the load time."""
+    base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
     rejects = annotated.where(~F.col("is_valid"))
-    keep = [c for c in ("file_name", "line_no") if c in rejects.columns]
-    return rejects.select(
-        *keep,
-        F.lit(source_name).alias("source_name"),
-        raw_record_json(rejects).alias("raw_record"),
-        "reject_reason",
-    )
-
-
-def staged_rows(annotated: DataFrame, order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
-    """Valid rows, cleaned, first per cleaned booking id in delivery order."""
-    kept = keep_first(clean_feed(valid_rows(annotated)), ["booking_id"], order)
+    given = [c for c in POSITION_FIELDS if c in rejects.columns]
+    if ABSENT_COLUMNS in rejects.columns:
+        given.append(F.col(ABSENT_COLUMNS).alias("absent_columns"))
+    store.append("rejects", rejects.select(
+        (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("reject_id"), F.lit(source_name).alias("source_name"),
+        raw_record_json(rejects).alias("raw_record"), "reject_reason",
+        (F.localtimestamp() if load_time is None else load_time).alias("ingestion_ts"), *given), load_id)
+
+
+def staged_rows(annotated: DataFrame, keys: Sequence[str] = ("booking_id",)) -> DataFrame:
+    """Valid rows, cleaned, first per cleaned booking id (or other ``keys``) in delivery order."""
+    kept = keep_first(clean_feed(valid_rows(annotated)), keys, DELIVERY_ORDER)
     return kept.select(*STAGED_SCHEMA.fieldNames())
 
 
@@ -91,19 +98,11 @@ def ingest(
             totals = annotated.agg(
                 F.count(F.lit(1)).alias("read"), F.count(F.when(~F.col("is_valid"), 1)).alias("rejected")
             ).first()
-        rejects = reject_records(annotated, source_name).select(
-            F.monotonically_increasing_id().alias("_seq"), "source_name", "raw_record", "reject_reason"
-        )
-        base_id = store.read("rejects").agg(F.max("reject_id")).first()[0] or 0
-        rejects = rejects.select(
-            (F.lit(base_id + 1) + F.col("_seq")).alias("reject_id"), "source_name", "raw_record",
-            "reject_reason", load_time.alias("ingestion_ts"),
-        )
         staging = staged_rows(annotated).withColumn("ingestion_ts", load_time)
         # Quarantine and staging read the same persisted rows and are written side by side.
         with step("rejects and staging"):
             run_concurrently({
-                "rejects": lambda: store.append("rejects", rejects, run_id),
+                "rejects": lambda: quarantine(store, annotated, run_id, source_name, load_time),
                 "staging": lambda: store.append("staging", staging, run_id),
             })
     finally:
@@ -119,3 +118,33 @@ def ingest(
     )
     store.append("run_log", summary.withColumn("finished_ts", F.localtimestamp()), run_id)
     return summary.drop("run_id")
+
+
+def ingest_each_file(feed: Feed, store: TableStore, source_name: str = REJECT_SOURCE_NAME) -> DataFrame:
+    """Stage every file of a feed as a run of its own, whatever columns the files have.
+
+    A file that lacks a required column fails: it is logged, writes nothing and has no
+    figures. The others go on. Returns a row per file: file_name, missing_columns, rows_read,
+    rows_rejected, rows_deduplicated, rows_loaded and staged_value, the booking value staged.
+    All files are staged in one pass; repeats only count within their file.
+    """
+    load_id = f"files-{uuid.uuid4().hex[:12]}"
+    files = feed.files.select("file_name", missing_required())
+    for failed in files.where("missing_columns IS NOT NULL").toLocalIterator():
+        log.error("%s%s in %s", MISSING_COLUMNS_MESSAGE, failed.missing_columns, failed.file_name)
+    annotated = written(annotate(feed.rows.where(missing_required().isNull())), "annotated")
+    quarantine(store, annotated, load_id, source_name)
+    staged = staged_rows(annotated, ("file_name", "booking_id")).withColumn("ingestion_ts", F.localtimestamp())
+    store.append("staging", staged, load_id)
+    read = annotated.groupBy("file_name").agg(
+        F.count("*").alias("rows_read"), F.count_if(~F.col("is_valid")).alias("rows_rejected"))
+    loaded = store.read_load("staging", load_id).groupBy("file_name").agg(
+        F.count("*").alias("rows_loaded"), F.sum(F.col("booking_value").cast("decimal(38,6)")).cast("double").alias("staged_value"))
+    counts = files.join(read, "file_name", "left").join(loaded, "file_name", "left")
+
+    def count(column: str) -> Column:
+        return F.when(F.col("missing_columns").isNull(), F.coalesce(column, F.lit(0))).alias(column)
+
+    return counts.select("file_name", "missing_columns", count("rows_read"), count("rows_rejected"), count("rows_loaded"), "staged_value").select(
+        "file_name", "missing_columns", "rows_read", "rows_rejected",
+        F.expr("rows_read - rows_rejected - rows_loaded").alias("rows_deduplicated"), "rows_loaded", "staged_value")

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.operators import reports
+from ridewise.plans.steps import log
+from ridewise.sources.tables import written
 
 Family = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
@@ -70,6 +73,18 @@ FAMILIES: dict[str, Family] = {
 }
 
 
+# Titles of the families in the table of figures.
+FAMILY_TITLES: dict[str, str] = {
+    "bookings": "Bookings Insights",
+    "revenue": "Revenue Analysis",
+    "cancellations": "Cancellation Analysis",
+    "incomplete": "Incomplete Rides Analysis",
+    "correlations": "Correlation Analysis",
+}
+
+FIGURES_SCHEMA = "family string, report string, item string, figure string, value double"
+
+
 @dataclass
 class SuiteResult:
     """Every report's rows as JSON objects, and the error of every family that failed."""
@@ -99,3 +114,59 @@ def run_report_suite(tables: dict[str, DataFrame], families: dict[str, Family] |
         except Exception as exc:
             suite.errors[family] = f"{type(exc).__name__}: {exc}"
     return suite
+
+
+def figure_rows(family: str, report: str, result: DataFrame) -> DataFrame:
+    """One row per figure of a report. Its text columns and the month name the item; a month's name is no figure."""
+    keys = [c for c, kind in result.dtypes if c == "month" or (kind == "string" and c != "month_name")]
+    figures = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"))
+               for c in result.columns if c not in (*keys, "month_name")]
+    return result.select(
+        F.lit(FAMILY_TITLES.get(family, family)).alias("family"), F.lit(report).alias("report"),
+        F.concat_ws("|", *(F.col(c).cast("string") for c in keys)).alias("item"), F.inline(F.array(*figures)))
+
+
+def report_figures(
+    spark: SparkSession, tables: dict[str, DataFrame], families: dict[str, Family] | None = None
+) -> tuple[DataFrame, dict[str, str]]:
+    """Every figure of the report families in one long table, and the error of every family that failed.
+
+    Each family is stored before the next one runs, so a failure, however late, costs only its own figures.
+    """
+    out, errors = spark.createDataFrame([], FIGURES_SCHEMA), {}
+    for family, build in (families or FAMILIES).items():
+        try:
+            rows = [figure_rows(family, name, df) for name, df in build(tables).items()]
+            out = out.unionByName(written(reduce(DataFrame.unionByName, rows), "figures"))
+        except Exception as exc:
+            errors[family] = f"{type(exc).__name__}: {exc}"
+    if errors:
+        log.error("Failed report families: %s", ", ".join(errors))
+    return out, errors
+
+
+# Key columns and figures of each report, for the statement of the table of figures.
+_FIGURES_OF: list[tuple[str, str, str, list[str], list[str]]] = [
+    ("bookings", "total_bookings", reports.TOTAL_BOOKINGS_SQL, [], ["total_bookings"]),
+    ("bookings", "status_distribution", reports.STATUS_DISTRIBUTION_SQL, ["status_name"], ["count", "pct"]),
+    ("revenue", "total_revenue", reports.TOTAL_REVENUE_SQL, [], ["total_revenue"]),
+    ("revenue", "revenue_by_month", reports.REVENUE_BY_MONTH_SQL, ["month"], ["revenue"]),
+    ("revenue", "revenue_by_vehicle", reports.REVENUE_BY_VEHICLE_SQL, ["vehicle_type_name"], ["revenue", "ride_count"]),
+    ("revenue", "top_pickup_locations", reports.TOP_PICKUP_LOCATIONS_SQL, ["location_name"], ["revenue", "ride_count"]),
+    ("cancellations", "total_cancellations", reports.TOTAL_CANCELLATIONS_SQL, [], ["total_cancellations"]),
+    ("cancellations", "avg_completed_value", reports.AVG_COMPLETED_VALUE_SQL, [], ["avg_completed_value"]),
+    ("cancellations", "lost_revenue", reports.LOST_REVENUE_SQL, [], ["estimated_lost_revenue"]),
+    ("cancellations", "customer_cancel_reasons", reports.CUSTOMER_CANCEL_REASONS_SQL, ["reason_description"], ["count", "pct"]),
+    ("cancellations", "driver_cancel_reasons", reports.DRIVER_CANCEL_REASONS_SQL, ["reason_description"], ["count", "pct"]),
+    ("incomplete", "total_incomplete", reports.TOTAL_INCOMPLETE_SQL, [], ["total_incomplete"]),
+    ("incomplete", "incomplete_cost", reports.INCOMPLETE_COST_SQL, [], ["incomplete_cost"]),
+    ("incomplete", "avg_incomplete_value", reports.AVG_INCOMPLETE_VALUE_SQL, [], ["avg_incomplete_value"]),
+    ("correlations", "correlation_matrix", reports.CORRELATION_MATRIX_SQL, ["metric_a", "metric_b"], ["corr"]),
+    ("correlations", "correlation_by_vehicle", reports.CORRELATION_BY_VEHICLE_SQL,
+     ["vehicle_type_name", "metric_a", "metric_b"], ["corr"]),
+    ("correlations", "distance_buckets", reports.DISTANCE_BUCKETS_SQL, ["distance_bucket"], ["count", "pct"]),
+]
+REPORT_FIGURES_SQL = " UNION ALL ".join(
+    f"SELECT '{FAMILY_TITLES[family]}' AS family, '{report}' AS report, concat_ws('|', '', {', '.join(keys) or 'NULL'})[2:] AS item, "
+    f"'{figure}' AS figure, \"{figure}\"::DOUBLE AS value FROM ({sql})"
+    for family, report, sql, keys, figures in _FIGURES_OF for figure in figures)

@@ -136,12 +136,17 @@ STAGING_TABLE_SCHEMA = T.StructType(
     STAGED_SCHEMA.fields + [T.StructField("ingestion_ts", T.TimestampNTZType())]
 )
 
+# Quarantined rows: the raw row as JSON, where it came from, and which feed columns its file lacked.
 REJECTS_TABLE_SCHEMA = T.StructType([
     T.StructField("reject_id", T.LongType()),
     T.StructField("source_name", T.StringType()),
     T.StructField("raw_record", T.StringType()),
     T.StructField("reject_reason", T.StringType()),
     T.StructField("ingestion_ts", T.TimestampNTZType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("batch_seq", T.LongType()),
+    T.StructField("absent_columns", T.ArrayType(T.StringType())),
 ])
 
 RUN_LOG_SCHEMA = T.StructType([

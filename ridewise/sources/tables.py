@@ -16,6 +16,7 @@ besides the buckets, and the next upsert takes them in.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from math import ceil
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 from ridewise.operators.cleaning import conform
 from ridewise.schemas import CORE_SCHEMAS, OTHER_SCHEMAS, RAW_FEED_SCHEMA
 
+log = logging.getLogger("ridewise")
+
 #: Rows of a bucket of an upserted table, on average, when its buckets are first laid out.
 BUCKET_ROWS = 2_000_000
 
@@ -105,11 +108,15 @@ class TableStore:
     def load_dir(self, name: str, load_id: str) -> str:
         return f"{self.table_dir(name)}/{load_id}"
 
+    def _matching(self, pattern: str) -> list[str]:
+        """Files and folders that match a pattern, on whatever file system it names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in found or []]
+
     def _finished(self, folder: str) -> list[str]:
         """Sub-folders of ``folder`` that were written to the end; what a broken write left is not among them."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [mark.getPath().getParent().toString() for mark in files.globStatus(marks) or []]
+        return [mark.rsplit("/", 1)[0] for mark in self._matching(f"{folder}/*/_SUCCESS")]
 
     def finished_loads(self, name: str) -> list[str]:
         """Folders of the table's finished loads."""
@@ -147,25 +154,34 @@ class TableStore:
         """Replace the stored rows that share a ``key`` with ``rows``, and add the rest of ``rows``.
 
         ``rows`` must be stored data (it is read more than once) with one row per key and no
-        NULL key. Returns how many buckets were written: none without rows. One upsert of a
+        NULL key. Returns how many buckets were written: none without rows. One change of a
         table may run at a time. Folders of earlier versions stay, for readers still at work.
         """
-        if rows.isEmpty():
+        return self._rewrite(name, rows.select(key), key, conform(rows, self.schema(name)))
+
+    def delete(self, name: str, keys: DataFrame, key: str) -> int:
+        """Remove the stored rows whose ``key`` is in ``keys``, which must be stored data; otherwise like ``upsert``."""
+        return self._rewrite(name, keys.select(key), key, None)
+
+    def _rewrite(self, name: str, keys: DataFrame, key: str, rows: DataFrame | None) -> int:
+        if keys.isEmpty():
             return 0
         number, version = self._version(name)
         loads = [f.rsplit("/", 1)[1] for f in self.finished_loads(name)]
         fresh = self._read_paths(name, self._fresh_paths(name, version))
         count = version.buckets if version else max(1, ceil(fresh.count() / BUCKET_ROWS))
         bucket = F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("bucket")
-        rows = conform(rows, self.schema(name))
         # One number per bucket reaches the driver.
-        touched = {r.bucket for r in rows.select(bucket).union(fresh.select(bucket)).distinct().collect()}
+        touched = {r.bucket for r in keys.select(bucket).union(fresh.select(bucket)).distinct().collect()}
         old = dict(version.folders) if version else {}
         stored = self._read_paths(name, [f for b, f in old.items() if b in touched]).unionByName(fresh)
-        merged = stored.join(rows.select(key), key, "left_anti").select(*rows.columns).unionByName(rows)
+        merged = stored.join(keys, key, "left_anti").select(*self.schema(name).fieldNames())
+        if rows is not None:
+            merged = merged.unionByName(rows)
         folder = f"{self.root}/{name}.buckets/{uuid.uuid4().hex}"
         merged.withColumn("bucket", bucket).repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(folder)
-        folders = old | {b: f"{folder}/bucket={b}" for b in touched}
+        written_buckets = {int(f.rsplit("=", 1)[1]): f for f in self._matching(f"{folder}/bucket=*")}
+        folders = {b: f for b, f in old.items() if b not in touched} | written_buckets
         self.spark.createDataFrame([(count, folders, loads)], VERSION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/{name}.versions/{number + 1}")
         return len(touched)
@@ -188,10 +204,14 @@ class TableStore:
 
         Returns True when it wrote. Rows are conformed to the table's schema first:
         absent columns load as NULL, extra columns are dropped and values are
-        cast leniently. The write replaces any partial output of an earlier
-        failed attempt at the same load.
+        cast leniently. Columns match by their exact name; a frame that shares none
+        with the table is left out with a warning. The write replaces any partial
+        output of an earlier failed attempt at the same load.
         """
         if self.has_load(name, load_id):
             return False
+        if not set(df.columns) & set(self.schema(name).fieldNames()):
+            log.warning("No column matches table %s, nothing appended: %s", name, ", ".join(df.columns))
+            return False
         conform(df, self.schema(name)).write.mode("overwrite").parquet(self.load_dir(name, load_id))
         return True

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from ridewise import jobs
-from ridewise.operators import dashboard, feed_statements, reports
+from ridewise.operators import dashboard, feed_statements, profile, reports
+from ridewise.plans import report_suite
 
 from .conftest import as_bag, duckdb_rows
 
@@ -63,6 +64,13 @@ CASES = {
     "load_incomplete_rides": (jobs.load_incomplete_rides, feed_statements.LOAD_INCOMPLETE_RIDES_SQL),
     "stage_to_core": (jobs.stage_to_core, feed_statements.STAGE_TO_CORE_SQL),
     "merge_latest_bookings": (jobs.merge_latest_bookings, feed_statements.MERGE_LATEST_BOOKINGS_SQL),
+    "net_lost_revenue": (jobs.net_lost_revenue, reports.NET_LOST_REVENUE_SQL),
+    "unmet_demand": (jobs.unmet_demand, reports.UNMET_DEMAND_SQL),
+    "report_figures": (jobs.report_figures, report_suite.REPORT_FIGURES_SQL),
+    "profile_feed": (jobs.feed_profile, profile.PROFILE_FEED_SQL),
+    "conform_to_table": (jobs.conform_to_table, feed_statements.CONFORM_TO_TABLE_SQL),
+    "export_wide_bookings": (jobs.export_wide_bookings, feed_statements.EXPORT_WIDE_BOOKINGS_SQL),
+    "replay_rejects": (jobs.replay_withdrawn_reason_rules, feed_statements.REPLAY_SQL),
     "run_summary": (jobs.run_summary, feed_statements.RUN_SUMMARY_SQL),
     "quality_by_file": (jobs.quality_by_file, feed_statements.QUALITY_BY_FILE_SQL),
 }
