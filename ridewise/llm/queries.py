@@ -63,13 +63,18 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(table(spark, tables_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Where every piece of every document lies in the packed training sequences, with a checksum of its ids."""
+    # Packing needs lengths only, so the ids themselves are not shuffled.
+    pieces = cut(table(spark, tables_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def cut(docs: DataFrame) -> DataFrame:
+    return cut_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = cut_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    return pack_pieces(cut(docs), SEQUENCE_TOKENS)
 
 
 def language_model(spark: SparkSession, tables_dir: str) -> LanguageModel:

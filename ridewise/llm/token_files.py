@@ -142,4 +142,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             at = to
 
     manifest = read_manifest(spark, folder)
-    return manifest.repartition("shard").mapInArrow(read, DOCUMENT_SCHEMA)
+    # A task per shard: without a count, Spark would merge these few small rows into one task.
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, DOCUMENT_SCHEMA)

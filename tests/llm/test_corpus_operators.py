@@ -124,7 +124,6 @@ def test_token_files_and_packing(spark, docs, empty, tmp_path):
 
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     write_token_files(docs, f"{tmp_path}/tokens", path, end_id=0)
     read = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     expected = sorted((r.doc_id or -1, plain.encode(r.text or "", add_special_tokens=False).ids + [0]) for r in docs.collect())
@@ -134,6 +133,11 @@ def test_token_files_and_packing(spark, docs, empty, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
     packed = pack_pieces(cut_documents(docs, tokenizer("word_bpe_49k.json"), 1, 512), 512).collect()
+    plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encoded = [(r.doc_id or -1, plain.encode(r.text or "", add_special_tokens=False).ids + [1]) for r in docs.collect()]
+    assert sorted((r.doc_id or -1, r.piece, r.start, r.length, np.frombuffer(r.ids, "<u4").tolist()) for r in packed) == sorted(
+        (doc, at // 512, at, len(ids[at:at + 512]), ids[at:at + 512]) for doc, ids in encoded for at in range(0, len(ids), 512))
+    assert pack_pieces(cut_documents(empty, tokenizer("word_bpe_49k.json"), 1, 512), 512).count() == 0
     sequences = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == sequences.get(r.sequence_id, 0)
@@ -141,6 +145,19 @@ def test_token_files_and_packing(spark, docs, empty, tmp_path):
     assert max(sequences.values()) <= 512
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cached_words_equal_the_library(name):
+    from tokenizers import Tokenizer
+
+    from ridewise.llm.encoding import WordCachingEncoder
+
+    chosen, library, cached = random.Random(4), Tokenizer.from_file(tokenizer(name)), WordCachingEncoder(tokenizer(name))
+    parts = [*"ab é́\u0308İ漢🙂12 \n\t\u00a0\u0085", " ", " ", " ~ ", "~", "'s", " ~~", "<|endoftext|>", " <|endoftext|> ", "the"]
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(40))) for _ in range(5000)]
+    assert [np.frombuffer(i, "<u4").tolist() for i in cached.encode(texts)] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_piece_encoding_equals_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
