@@ -34,8 +34,11 @@ MINIMA = BANDS * ROWS
 LOW_BITS = 4
 #: How far an estimate may fall below the threshold: six standard deviations at 0.75.
 MARGIN = 0.25
-#: How often members are compared with a pivot of each band before the rest is compared exactly.
-PIVOT_PASSES = 2
+#: With how many pivots of each band its members are compared, pass by pass, before the rest is compared exactly.
+#: The second pass meets most components of a band: a member that resembles only some of a large group finds one of them.
+PIVOTS = (1, 12)
+#: Most likely pivots that are compared in full with each member in a pass.
+TRIES = 3
 #: Bytes kept of each shingle's hash.
 HASH_BYTES = 6
 
@@ -137,24 +140,25 @@ def rare_shingle_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, root, shingles) with different roots that can be ``percent`` percent similar.
 
     With all sets in one order, rarest shingles first, the place of the first shared
-    shingle bounds how many can be shared from there on.
+    shingle bounds how many can be shared from there on. Nodes go by short numbers here, since a
+    row per shingle is written and shuffled; shingles of a single node only count.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, root, data in zip(*(batch.column(c).to_pylist() for c in ("node", "root", "shingles"))):
+            for number, data in zip(batch.column("number").to_pylist(), batch.column("shingles").to_pylist()):
                 found = hashes(data)
                 yield pa.RecordBatch.from_pydict({
-                    "node": pa.array([node] * len(found), pa.binary()), "root": pa.array([root] * len(found), pa.binary()),
-                    "n": np.full(len(found), len(found)), "shingle": found})
+                    "number": np.full(len(found), number), "n": np.full(len(found), len(found), np.int32), "shingle": found})
 
-    shingles = nodes.select("node", "root", "shingles").mapInArrow(spread, "node binary, root binary, n long, shingle long")
-    shingles = stored(shingles, "apart")
+    nodes = stored(nodes.select("node", "root", "shingles").withColumn("number", F.monotonically_increasing_id()), "apart")
+    shingles = nodes.select("number", "shingles").mapInArrow(spread, "number long, n int, shingle long")
+    shingles = stored(shingles, "apart-shingles")
     common = shingles.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
-    rarest = Window.partitionBy("node").orderBy(F.coalesce("rows", F.lit(1)), "shingle")
-    early = (shingles.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
-             .where(f"rows > 1 AND 100 * (n - place + 1) >= {percent} * n"))
-    early = stored(early.select("node", "root", "n", "shingle", "place"), "early")
+    own = Window.partitionBy("number")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("rows", "shingle"))
+    early = shingles.join(common, "shingle").withColumn("place", place).where(f"100 * (n - place + 1) >= {percent} * n")
+    early = stored(early.join(nodes.select("number", "node", "root"), "number").select("node", "root", "n", "shingle", "place"), "early")
     x = early.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "place")))
     y = early.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "place")))
     reach = f"{100 + percent} * (least(n_a - place_a, n_b - place_b) + 1) >= {percent} * (n_a + n_b)"
@@ -218,12 +222,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
         return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     roots = None
-    for step in range(PIVOT_PASSES):
-        order = F.xxhash64("node", F.lit(step))
-        pivots = placed().groupBy("key").agg(F.min(F.struct(order, "node", "root")).alias("pivot"))
-        pairs = likely(placed().join(pivots, "key").where("root <> pivot.root")
-                       .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")))
-        best = pairs.groupBy("a").agg(F.max(F.struct("similarity", "b")).alias("best")).select("a", "best.b")
+    for step, count in enumerate(PIVOTS):
+        band = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(step)), "node")
+        pivots = (placed().withColumn("place", F.row_number().over(band)).where(F.col("place") <= count)
+                  .select("key", F.col("node").alias("b"), F.col("root").alias("pivot_root")))
+        pairs = likely(placed().join(pivots, "key").where("root <> pivot_root").select(F.col("node").alias("a"), "b"))
+        closest = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+        best = pairs.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= TRIES).select("a", "b")
         roots = merged(roots, stored(confirmed(best, sets, percent), "links"))
 
     split = placed().groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")

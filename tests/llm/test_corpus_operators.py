@@ -241,3 +241,12 @@ def test_pipeline_keeps_languages_placed_with_fair_certainty(spark, monkeypatch)
     monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda docs, model: docs)
     kept = corpus_pipeline.keep_known_languages(spark, scored, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark, docs):
+    rows = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert rows.columns == docs.columns
+    kept = sorted((r.doc_id or -1, (r.text or "")[:20]) for r in rows.collect())
+    assert [i for i, _ in kept] == [-1, 1, 4, 5, 6, 7, 8, 10, 11]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs.where("doc_id > 4"), "").collect()) == [5, 6, 7, 8, 10, 11]
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs.where("false"), "").count() == 0
