@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.llm import queries
@@ -35,9 +35,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Of rows that share that id within a group, one stays.
     """
-    gone = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id"), "text_key").distinct()
-    same_row = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64(text_column(docs)) == F.col("text_key"))
-    return docs.join(gone, same_row, "leftanti").dropDuplicates(["doc_id", "text"])
+    found = stored(near_duplicates(docs), "groups")
+
+    def rows_in(keys: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(keys["found_id"]) & (F.xxhash64(text_column(docs)) == keys["text_key"])
+
+    gone = found.where("NOT kept").select(F.col("doc_id").alias("found_id"), "text_key").distinct()
+    left = docs.join(gone, rows_in(gone), "leftanti")
+    repeated = stored(found.groupBy(F.col("doc_id").alias("found_id"), "text_key").count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return left
+    # Only rows that are there more than once need comparing, so whole texts of the others aren't shuffled.
+    once = left.join(repeated, rows_in(repeated), "leftanti")
+    return once.unionByName(left.join(repeated, rows_in(repeated), "leftsemi").dropDuplicates(["doc_id", "text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
