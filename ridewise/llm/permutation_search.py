@@ -71,11 +71,13 @@ def nearest_of_block(ids, vectors, query_ids, queries, pivots, landmarks, places
     if cut:
         block, marks = PermutationBlock(vectors, pivots, places), PermutationBlock(landmarks, pivots, places)
         orders = nearest_pivots(queries, pivots, places)
-        last = len(landmarks) - ceil(share * len(landmarks))
+        # At least k + 1 landmarks, each a vector of the table, so that the cut leaves k answers besides the query.
+        last = len(landmarks) - min(len(landmarks), max(ceil(share * len(landmarks)), k + 1))
     positions, found, scores = [], [], []
     for i, query in enumerate(queries):
         if cut:
-            rows = np.flatnonzero(block.closeness(orders[i]) >= np.partition(marks.closeness(orders[i]), last)[last])
+            edge = np.partition(marks.closeness(orders[i]), last)[last] if last else 0
+            rows = np.flatnonzero(block.closeness(orders[i]) >= edge)
         else:
             rows = np.arange(len(ids))
         rows = rows[ids[rows] != query_ids[i]]
@@ -93,14 +95,14 @@ def nearest_of_block(ids, vectors, query_ids, queries, pivots, landmarks, places
 
 def nearest_neighbours(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", every: int = 20,
                        k: int = 20, pivots: int = 128, places: int = 64, share: float = 0.25,
-                       landmarks: int = 384) -> DataFrame:
+                       landmarks: int = 384, least_rows: int = 400) -> DataFrame:
     """Nearest rows by inner product for each row whose id is divisible by ``every``.
 
     Pivots and landmarks are spread over a sample of distinct vectors, four times as
     many, picked by a hash of their content; only the sample reaches the driver.
     Every row is indexed by its ``places`` nearest pivots. Rows whose footrule
     distance is among that of the nearest ``share`` of landmarks are compared
-    exactly; where the sample holds the whole table, all rows are. Returns query_id,
+    exactly, or of a larger share that stands for ``least_rows`` rows. Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller id, and rows with the
     query's own id are no candidates. Vectors that are null, empty, zero or hold a
     null or non-finite component take no part, nor do rows without an id. Other
@@ -108,13 +110,13 @@ def nearest_neighbours(table: DataFrame, id_column: str = "vec_id", vector_colum
     """
     prepare(table.sparkSession)
     rows = usable_vectors(table, id_column, vector_column, lambda x: x).where(F.exists("vector", lambda x: x != 0))
-    landmarks = max(landmarks, ceil((k + 1) / share))  # the nearest share of them alone gives k answers
-    wanted = pivots + landmarks
-    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(4 * wanted).collect()
+    share = max(share, min(1.0, least_rows / max(1, rows.count())))
+    picked = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(4 * (pivots + landmarks)).collect()
     length = Counter(len(r.vector) for r in picked).most_common(1)[0][0] if picked else 1
     sample = np.array([r.vector for r in picked if len(r.vector) == length], np.float64).reshape(-1, length)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    centres = spread_out(sample, wanted) if len(picked) == 4 * wanted and len(sample) >= wanted else sample[:0]
+    centres = spread_out(sample, min(pivots + landmarks, len(sample))) if len(sample) else sample
+    marks = centres[pivots:] if len(centres) > 2 * pivots else centres
     return search_blocks(
         rows, every, k, "double",
-        lambda i, v, q, w: nearest_of_block(i, v, q, w, centres[:pivots], centres[pivots:], places, share, k))
+        lambda i, v, q, w: nearest_of_block(i, v, q, w, centres[:pivots], marks, places, share, k))
