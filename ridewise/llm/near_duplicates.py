@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.llm.components import components
-from ridewise.llm.encoding import REMEMBERED_WORDS
+from ridewise.llm.encoding import encoder
 from ridewise.llm.session import prepare, stored, text_column
 
 #: 32 bands of 4 minima miss a pair at 0.75 with a chance of about 5 in a million.
@@ -39,6 +39,8 @@ MARGIN = 0.25
 PIVOTS = (1, 12)
 #: Most likely pivots that are compared in full with each member in a pass.
 TRIES = 3
+#: Distinct words whose hashes a task remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
 #: Bytes kept of each shingle's hash.
 HASH_BYTES = 6
 
@@ -104,6 +106,8 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles and node of every row; bands, signature and shingles with a node's first row of each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker may still hold encoders and their words from an earlier step of the session.
+        encoder.cache_clear()
         words, seen = WordHashes(), set()
         for batch in batches:
             if len(words) > REMEMBERED_WORDS:
