@@ -22,14 +22,17 @@ from ridewise.functions import (
     standardize_category,
     standardize_id,
 )
-from ridewise.operators import audit, core, dashboard, fares, reports, validation
+from ridewise.operators import audit, core, dashboard, dashboard_summary, demand, fares, reports, validation
 from ridewise.operators.cleaning import clean_feed
 from ridewise.operators.dedup import DELIVERY_ORDER, drop_seen, keep_first
 from ridewise.operators.profile import profile_feed
 from ridewise.plans import export
 from ridewise.plans.core_load import extend_names_and_customers, transfer_to_core
+from ridewise.plans.history import extend_history
 from ridewise.plans.ingest import annotate, ingest, quarantine, staged_rows
 from ridewise.plans.merge import merge_latest
+from ridewise.plans.merge_names import merge_lookup_names
+from ridewise.plans.reconcile import reconcile
 from ridewise.plans.replay import replay_rejects
 from ridewise.schemas import CATEGORY_FIELDS, CORE_LOAD_ORDER, FEED_FIELDS, FLAG_FIELDS, NUMERIC_FIELDS
 from ridewise.sources.feed import json_members, parse_json_records, read_feed_table
@@ -323,6 +326,24 @@ def merge_latest_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_latest(store, _feed(spark, tables_dir))
 
 
+def booking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state in which a booking was delivered, with the batches between which it held."""
+    return extend_history(TableStore(spark, new_work_dir(spark, "history")), _feed(spark, tables_dir))
+
+
+def merged_lookup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup entries after a load of the feed, and the entry that each was merged into."""
+    store = TableStore(spark, new_work_dir(spark, "merge-names"), base_dir=tables_dir)
+    transfer_to_core(store, written(_staged(spark, tables_dir), "staged"), "feed", count=False)
+    return merge_lookup_names(store)
+
+
+def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed column, for how many bookings the CSV and JSON-lines feeds agree or contradict each other."""
+    records = staged_rows(annotate(parse_json_records(_t(spark, tables_dir, "ride_feed_jsonl"))))
+    return reconcile(_staged(spark, tables_dir), records, new_work_dir(spark, "contradictions"))
+
+
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five report families; one row per report with its figures, or per failed family."""
     from ridewise.plans.report_suite import run_report_suite
@@ -467,6 +488,10 @@ def estimate_missing_values(spark, tables_dir):
     return fares.estimate_missing_values(_t(spark, tables_dir, "bookings"))
 
 
+def forecast_demand(spark, tables_dir):
+    return demand.forecast_demand(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "locations"))
+
+
 # --- dashboard --------------------------------------------------------------
 
 def _view_tables(spark, tables_dir):
@@ -517,3 +542,8 @@ def correlation_complete_rows(spark, tables_dir):
 
 def sample_rows(spark, tables_dir):
     return dashboard.sample_rows(_default_view(spark, tables_dir))
+
+
+def summarised_dashboard(spark, tables_dir):
+    """The stored summary from which the dashboard answers every filter."""
+    return written(dashboard_summary.summarise(dashboard.filtered_bookings(*_view_tables(spark, tables_dir))), "dashboard-summary")

@@ -28,6 +28,7 @@ from ridewise.schemas import (
     NULL_TOKENS,
     NUMERIC_FIELDS,
     REQUIRED_FIELDS,
+    STAGED_SCHEMA,
     WHITESPACE,
 )
 
@@ -420,3 +421,34 @@ LEFT JOIN payment_methods p ON b.payment_method_id = p.payment_method_id
 LEFT JOIN cancellations c ON b.booking_id = c.booking_id LEFT JOIN cancellation_reasons cr ON c.reason_id = cr.reason_id
 LEFT JOIN incomplete_rides i ON b.booking_id = i.booking_id LEFT JOIN incomplete_reasons ir ON i.reason_id = ir.reason_id
 """
+
+_STATE = ", ".join(c for c in STAGED_SCHEMA.fieldNames() if c not in ("file_name", "line_no", "batch_seq", "booking_id"))
+BOOKING_HISTORY_SQL = f"""
+WITH {STAGED_CTE.split(', staged AS')[0]},
+delivered AS (SELECT booking_id, batch_seq, row({_STATE}) AS state, {_STATE} FROM cleaned QUALIFY
+              row_number() OVER (PARTITION BY booking_id, batch_seq ORDER BY line_no DESC, file_name DESC) = 1),
+changed AS (SELECT * FROM delivered WINDOW batches AS (PARTITION BY booking_id ORDER BY batch_seq)
+            QUALIFY row_number() OVER batches = 1 OR lag(state) OVER batches IS DISTINCT FROM state)
+SELECT booking_id, row_number() OVER batches AS version, batch_seq AS valid_from, lead(batch_seq) OVER batches AS valid_to, {_STATE}
+FROM changed WINDOW batches AS (PARTITION BY booking_id ORDER BY batch_seq)
+"""
+
+_USED_IDS = [
+    ("booking_statuses", "status_id", "all_bookings"), ("vehicle_types", "vehicle_type_id", "all_bookings"),
+    ("locations", "pickup_location_id", "all_bookings"), ("locations", "drop_location_id", "all_bookings"),
+    ("payment_methods", "payment_method_id", "all_bookings"), ("cancellation_reasons", "reason_id", "all_cancellations"),
+    ("incomplete_reasons", "reason_id", "all_incomplete"),
+]
+MERGED_LOOKUP_NAMES_SQL = f"""
+WITH {STAGED_CTE}, {_ALL_DIMS}, {_CANCEL_EVENTS_CTE},
+all_bookings AS (SELECT * FROM bookings UNION ALL BY NAME ({_FACT_BODY})),
+all_cancellations AS (SELECT * FROM cancellations UNION ALL BY NAME ({_CANCEL_BODY})),
+all_incomplete AS (SELECT * FROM incomplete_rides UNION ALL BY NAME ({_INCOMPLETE_BODY})),
+entries AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, {i} AS id, {n} AS name FROM ext_{t}" for t, (i, n, _) in _LOOKUPS.items())}),
+spelt AS (SELECT *, regexp_replace(lower(name), '[^\\p{{L}}\\p{{Nd}}]', '', 'g') AS spelling FROM entries),
+used AS (SELECT table_name, id, count(*) AS uses FROM ({" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i} AS id FROM {source}" for t, i, source in _USED_IDS)}) GROUP BY ALL)
+SELECT table_name, id, name, CASE WHEN spelling = '' THEN id ELSE min(id) OVER (PARTITION BY table_name, spelling) END AS kept_id,
+       coalesce(uses, 0) AS uses
+FROM spelt LEFT JOIN used USING (table_name, id)
+"""

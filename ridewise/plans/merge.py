@@ -17,6 +17,7 @@ from ridewise.operators.dedup import DELIVERY_ORDER, keep_first
 from ridewise.operators.validation import valid_rows
 from ridewise.plans.core_load import extend_names_and_customers
 from ridewise.plans.ingest import annotate
+from ridewise.plans.merge_names import with_kept_names
 from ridewise.sources.tables import TableStore, written
 
 
@@ -35,7 +36,8 @@ def merge_latest(store: TableStore, raw: DataFrame) -> DataFrame:
     """
     load_id = f"merge-{uuid.uuid4().hex[:12]}"
     tables = list(dict.fromkeys(table for _, table, _ in FACT_REFERENCES))
-    latest = written(latest_rows(annotate(raw)).where(F.col("booking_id").isNotNull()), "latest")
+    latest = latest_rows(annotate(raw)).where(F.col("booking_id").isNotNull())
+    latest = written(with_kept_names(store, latest), "latest")
     extend_names_and_customers(store, latest, load_id, tables, count=False)
     lookups = {t: store.read(t) for t in tables}
 

@@ -149,6 +149,22 @@ REJECTS_TABLE_SCHEMA = T.StructType([
     T.StructField("absent_columns", T.ArrayType(T.StringType())),
 ])
 
+# Each state of a booking, from the batch that delivered it to the batch that replaced it.
+BOOKING_HISTORY_SCHEMA = T.StructType(
+    [T.StructField("booking_id", T.StringType()),
+     T.StructField("version", T.IntegerType()),
+     T.StructField("valid_from", T.LongType()),
+     T.StructField("valid_to", T.LongType())]
+    + [f for f in STAGED_SCHEMA.fields if f.name not in (*POSITION_FIELDS, "booking_id")]
+)
+
+# Lookup names that were merged into another entry, and the name that stands for them.
+MERGED_NAMES_SCHEMA = T.StructType([
+    T.StructField("lookup", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("kept_name", T.StringType()),
+])
+
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("rows_read", T.LongType()),
@@ -213,4 +229,6 @@ OTHER_SCHEMAS: dict[str, T.StructType] = {
     "staging": STAGING_TABLE_SCHEMA,
     "rejects": REJECTS_TABLE_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
+    "booking_history": BOOKING_HISTORY_SCHEMA,
+    "merged_names": MERGED_NAMES_SCHEMA,
 }

@@ -153,7 +153,7 @@ class TableStore:
     def upsert(self, name: str, rows: DataFrame, key: str) -> int:
         """Replace the stored rows that share a ``key`` with ``rows``, and add the rest of ``rows``.
 
-        ``rows`` must be stored data (it is read more than once) with one row per key and no
+        ``rows`` must be stored data (it is read more than once) with all new rows of each key and no
         NULL key. Returns how many buckets were written: none without rows. One change of a
         table may run at a time. Folders of earlier versions stay, for readers still at work.
         """

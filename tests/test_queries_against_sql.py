@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ridewise import jobs
-from ridewise.operators import dashboard, feed_statements, profile, reports
+from ridewise.operators import dashboard, dashboard_summary, feed_statements, profile, reports
 from ridewise.plans import report_suite
 
 from .conftest import as_bag, duckdb_rows
@@ -71,6 +71,9 @@ CASES = {
     "conform_to_table": (jobs.conform_to_table, feed_statements.CONFORM_TO_TABLE_SQL),
     "export_wide_bookings": (jobs.export_wide_bookings, feed_statements.EXPORT_WIDE_BOOKINGS_SQL),
     "replay_rejects": (jobs.replay_withdrawn_reason_rules, feed_statements.REPLAY_SQL),
+    "booking_history": (jobs.booking_history, feed_statements.BOOKING_HISTORY_SQL),
+    "merged_lookup_names": (jobs.merged_lookup_names, feed_statements.MERGED_LOOKUP_NAMES_SQL),
+    "dashboard_summary": (jobs.summarised_dashboard, dashboard_summary.DASHBOARD_SUMMARY_SQL),
     "run_summary": (jobs.run_summary, feed_statements.RUN_SUMMARY_SQL),
     "quality_by_file": (jobs.quality_by_file, feed_statements.QUALITY_BY_FILE_SQL),
 }
