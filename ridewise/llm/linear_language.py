@@ -106,6 +106,18 @@ def certainty(margin: float) -> float:
     return float(1 / (1 + np.exp(-4 * np.clip(margin, -10, 10))))
 
 
+def last_sampled_key(labelled: DataFrame, per_language: int, salts: int = 64) -> DataFrame:
+    """Per ``lang``, the ``per_language``-th lowest ``key``, or the highest if there are fewer rows.
+
+    Rows are ranked within shares of a language first, so that the largest language doesn't meet in one task.
+    """
+    shares = labelled.select("lang", "key", F.pmod("key", F.lit(salts)).alias("salt"))
+    for group in (["lang", "salt"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        shares = shares.withColumn("place", place).where(F.col("place") <= per_language)
+    return shares.groupBy("lang").agg(F.max("key").alias("last"))
+
+
 def fit_languages(docs: DataFrame, usable: Column, per_language: int = 400) -> LanguageModel:
     """Fit on the rows of ``docs`` (doc_id, text, lang) for which ``usable`` holds.
 
@@ -116,9 +128,7 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = 400) -> L
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
         F.xxhash64("doc_id", "text").alias("key"))
-    first = Window.partitionBy("lang").orderBy("key")
-    last = (labelled.select("lang", "key").withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= per_language).groupBy("lang").agg(F.max("key").alias("last")))
+    last = last_sampled_key(labelled, per_language)
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
