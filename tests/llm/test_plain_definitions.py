@@ -4,6 +4,9 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
+from ridewise.llm.boosted_quality import BoostedTrees
 from ridewise.llm.license_scan import PHRASES, scan_licenses
 from ridewise.llm.linear_language import last_sampled_key
 
@@ -40,3 +43,21 @@ def test_license_phrases_are_found_wherever_they_stand(spark):
     assert len(found) == len(texts)
     for r in found:
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == plain_places(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_flat_trees_walk_like_plain_ones():
+    chosen = np.random.default_rng(3)
+    x = chosen.normal(size=(600, 5)).round(1)
+    y = ((x[:, 0] > 0.3) ^ (x[:, 2] > -0.2)).astype(float)
+    model = BoostedTrees(x[:400], y[:400], trees=30, depth=3)
+
+    def walk(tree, row, node=0):
+        if node >= model.column.shape[1]:
+            return model.leaf[tree, node - model.column.shape[1]]
+        right = row[model.column[tree, node]] > model.threshold[tree, node]
+        return walk(tree, row, 2 * node + 1 + int(right))
+
+    raw = [model.start + sum(walk(t, row) for t in range(30)) for row in x]
+    assert np.allclose(model.predict(x), 1 / (1 + np.exp(-np.array(raw))))
+    assert ((model.predict(x[400:]) >= 0.5) == y[400:]).mean() > 0.95
+    assert np.allclose(BoostedTrees(x[:0], y[:0]).predict(x[:3]), 0.5) and (BoostedTrees(x, y * 0).predict(x) < 0.1).all()
