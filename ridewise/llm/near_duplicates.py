@@ -41,6 +41,8 @@ PIVOTS = (1, 12)
 TRIES = 3
 #: Distinct words whose hashes a task remembers before it starts afresh.
 REMEMBERED_WORDS = 100_000
+#: Bytes of one Arrow batch: a worker holds its texts, their shingles and the stored sets at the same time.
+BATCH_BYTES = 4 * 1024 * 1024
 #: Bytes kept of each shingle's hash.
 HASH_BYTES = 6
 
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     and have no component. Rows sharing a doc_id are compared by their own texts;
     other columns are ignored.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession, BATCH_BYTES)
     rows = stored(describe(docs, shingle_words), "shingles")
     banded = rows.where("bands IS NOT NULL").select("node", F.explode("bands").alias("key")).distinct()
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")

@@ -15,7 +15,7 @@ BATCH_BYTES = 16 * 1024 * 1024
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> SparkSession:
     """Ready a session for the operators.
 
     Arrow batches are bounded by bytes, so that long texts don't add up; checkpoints
@@ -25,7 +25,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_ROOT not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(p for p in [*paths, PACKAGE_ROOT] if p)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
     work_root(spark)
     return spark
 
