@@ -238,6 +238,14 @@ def test_stream_with_restart_equals_batch_keep_first(spark, small_dir, tmp_path)
         store.read("staging").where(F.col("booking_date").isNotNull()).count()
 
 
+def test_a_batch_of_repeats_writes_no_core_rows(spark, small_dir, tmp_path):
+    first = read_feed_table(spark, table_path(small_dir, "ride_feed")).where("batch_seq = 0")
+    store = TableStore(spark, str(tmp_path / "tables"), base_dir=small_dir)
+    assert load_batches(store, first.unionByName(first.withColumn("batch_seq", F.lit(1).cast("long")))) == [0, 1]
+    assert len(store.finished_loads("bookings")) == 1
+    assert sorted(r.rows_loaded > 0 for r in store.read("run_log").collect()) == [False, True]
+
+
 def test_report_suite_isolates_failures(spark, small_dir):
     tables = {t: jobs._t(spark, small_dir, t) for t in CORE_LOAD_ORDER}
 

@@ -38,3 +38,11 @@ def test_extend_lookup_keeps_given_rows(spark):
     out = core.extend_lookup(staged, given, "vehicle_types").orderBy("vehicle_type_id").collect()
     assert [tuple(r) for r in out] == [(5, "Auto"), (6, "Sedan")]
     assert core.extend_lookup(staged.where(F.lit(False)), given, "vehicle_types").count() == 1
+
+
+def test_known_names_are_not_numbered(spark, monkeypatch):
+    monkeypatch.setattr(core, "in_ranges", None)
+    known = spark.createDataFrame([(1, "Auto")], CORE_SCHEMAS["vehicle_types"])
+    names = spark.createDataFrame([("vehicle_types", "Auto")], "lookup string, name string")
+    numbered, counts = core.new_lookup_names(names, {"vehicle_types": known})
+    assert numbered.columns == ["lookup", "name", "id"] and numbered.isEmpty() and counts == {}
