@@ -60,3 +60,15 @@ def test_dates_and_times(spark):
     ]
     times = ["9:5:3", "10:00", "24:00:00", "23:59:59", "12:60:00", None]
     assert one_col(spark, times, parse_booking_time) == ["09:05:03", None, None, "23:59:59", None, None]
+
+
+def test_unusual_dates_times_and_numbers(spark):
+    import datetime as dt
+
+    dates = ["0000-01-01", "0001-1-1", "2023-2-29", "2024-2-29", "9999-12-31", "2024-00-10", "2024-1-05T", "+2024-1-5"]
+    assert one_col(spark, dates, parse_booking_date) == [
+        None, dt.date(1, 1, 1), None, dt.date(2024, 2, 29), dt.date(9999, 12, 31), None, None, None]
+    times = ["19:5:30", "0:00:0", " 7:08:9\t", "007:08:09", "1:2:3:4", "20:60:1", "-1:00:00"]
+    assert one_col(spark, times, parse_booking_time) == ["19:05:30", "00:00:00", "07:08:09", None, None, None, None]
+    assert one_col(spark, ["-1e400", "1.7976931348623157e308", "-0", "1d", "0x1"], parse_number) == [
+        None, 1.7976931348623157e308, 0.0, None, None]
