@@ -12,9 +12,10 @@ from ridewise.operators.audit import integrity_audit
 from ridewise.plans.incremental import load_batches
 from ridewise.plans.ingest import ingest
 from ridewise.plans.report_suite import run_report_suite
-from ridewise.schemas import CORE_LOAD_ORDER, FEED_COLUMNS
+from ridewise.schemas import CORE_LOAD_ORDER, FEED_COLUMNS, RAW_FEED_SCHEMA
 from ridewise.sources.feed import read_feed_table, scan_by_extension, scan_csv, scan_jsonl
 from ridewise.sources.tables import TableStore, table_path
+from ridewise.streaming import ingest_stream
 from ridewise.streaming.ingest_stream import (
     monthly_revenue_stream,
     staged_stream,
@@ -238,6 +239,17 @@ def test_stream_with_restart_equals_batch_keep_first(spark, small_dir, tmp_path)
         store.read("staging").where(F.col("booking_date").isNotNull()).count()
 
 
+def test_a_single_delivered_file_is_checked_by_several_tasks(spark, small_dir, tmp_path, monkeypatch):
+    feed = spark.read.schema(RAW_FEED_SCHEMA).parquet(table_path(small_dir, "ride_feed"))
+    feed.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    seen = []
+    monkeypatch.setattr(ingest_stream, "load_checked_batch", lambda checked, batch_id, store: seen.append(
+        sorted(r[0] for r in checked.groupBy(F.spark_partition_id()).count().select("count").collect())))
+    start_ingest_stream(spark, str(tmp_path / "landing"), None, str(tmp_path / "ckpt")).awaitTermination()
+    assert len(seen) == 1 and sum(seen[0]) == feed.count()
+    assert len(seen[0]) > 1 and seen[0][-1] < 2 * seen[0][0]
+
+
 def test_a_batch_of_repeats_writes_no_core_rows(spark, small_dir, tmp_path):
     first = read_feed_table(spark, table_path(small_dir, "ride_feed")).where("batch_seq = 0")
     store = TableStore(spark, str(tmp_path / "tables"), base_dir=small_dir)
