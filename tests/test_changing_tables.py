@@ -59,6 +59,14 @@ def test_upsert_writes_only_changed_buckets_and_switches_at_the_end(spark, tmp_p
     assert store.read("customers").count() == 999
 
 
+def test_the_first_rows_of_an_empty_table_fill_several_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 50)
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(1000).selectExpr("concat('C', id) AS customer_id")
+    assert store.upsert("customers", rows, "customer_id") == 20
+    assert store.read("customers").count() == store.read("customers").distinct().count() == 1000
+
+
 def test_replay_recovers_once_and_keeps_what_breaks_other_rules(spark, tmp_path):
     late = {"Reason for Cancelling by Customer": "late"}
     store = TableStore(spark, str(tmp_path))
