@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ridewise.operators.validation import flag_rule, validate
+from ridewise.operators.cleaning import clean_feed
+from ridewise.operators.validation import flag_rule, reject_reason_counts, validate
 from ridewise.schemas import FEED_FIELDS
 
 # A completed ride that breaks no rule, made up for the tests.
@@ -131,3 +132,17 @@ def test_raw_headers_are_accepted(spark):
     assert out["reject_reason"] == (
         "Booking Value required for completed rides; Customer cancellation reason provided but flag not set"
     )
+
+
+def test_reasons_are_counted_without_validating_twice(spark):
+    df = frame(spark, {"booking_value": "-1"}, {"booking_value": "-2", "booking_id": None}, {})
+    counts = reject_reason_counts(validate(df))
+    assert dict(counts.collect()) == {"Booking Value cannot be negative": 2, "Booking ID is NULL": 1}
+    assert "Filter" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_and_cleaning_keep_to_methods_that_the_jvm_compiles(spark):
+    for transform in (validate, clean_feed):
+        spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+        transform(frame(spark, {}))
+        assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
