@@ -104,10 +104,11 @@ def search_blocks(
     right = queries.select("id", "vector", "query", dealt(chunks).alias("chunk"), each(blocks).alias("block"))
     best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     # Every pair of a block and a chunk is a task's worth of work, so small data still use the whole cluster.
-    tasks = blocks * chunks
+    # Dealt by number, each pair gets a task of its own; by hash, some tasks would get several and others none.
+    tasks, task = blocks * chunks, (F.col("block") * chunks + F.col("chunk")).cast("int")
     return (
-        left.repartition(tasks, "block", "chunk").groupBy("block", "chunk")
-        .cogroup(right.repartition(tasks, "block", "chunk").groupBy("block", "chunk"))
+        left.withColumn("task", task).repartitionById(tasks, "task").groupBy("task")
+        .cogroup(right.withColumn("task", task).repartitionById(tasks, "task").groupBy("task"))
         .applyInArrow(run, f"query_id long, query long, vec_id long, score {score_type}")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

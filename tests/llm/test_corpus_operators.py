@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -250,3 +251,14 @@ def test_pipeline_keeps_one_row_of_each_group(spark, docs):
     assert [i for i, _ in kept] == [-1, 1, 4, 5, 6, 7, 8, 10, 11]
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs.where("doc_id > 4"), "").collect()) == [5, 6, 7, 8, 10, 11]
     assert corpus_pipeline.keep_one_of_near_copies(spark, docs.where("false"), "").count() == 0
+
+
+def test_each_block_of_a_search_is_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id", "array(double(id)) AS vector")
+
+    def task_number(ids, vectors, query_ids, queries):
+        return np.zeros(1, int), ids[:1], np.array([TaskContext.get().partitionId()])
+
+    tasks = [r.score for r in vector_blocks.search_blocks(rows, 1000, 20, "long", task_number).collect()]
+    assert sorted(tasks) == list(range(10))
