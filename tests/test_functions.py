@@ -72,3 +72,11 @@ def test_unusual_dates_times_and_numbers(spark):
     assert one_col(spark, times, parse_booking_time) == ["19:05:30", "00:00:00", "07:08:09", None, None, None, None]
     assert one_col(spark, ["-1e400", "1.7976931348623157e308", "-0", "1d", "0x1"], parse_number) == [
         None, 1.7976931348623157e308, 0.0, None, None]
+
+
+def test_plain_values_and_the_same_values_in_white_space_clean_alike(spark):
+    values = ["2024-02-29", "2023-02-29", "0001-01-01", "23:59:59", "24:00:00", "12.50", "007", "1.", "BK01", "nan", "Sector 4C", "a  b", "-"]
+    for clean in (strip_text, standardize_id, standardize_category, parse_number, flag_to_int, parse_booking_date, parse_booking_time):
+        plain = one_col(spark, values, clean)
+        for before, after in (("", "\n"), ("\xa0", ""), ("\t", "\u3000"), ("", "\x1f")):
+            assert one_col(spark, [before + v + after for v in values], clean) == plain, clean.__name__
