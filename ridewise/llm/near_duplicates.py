@@ -43,8 +43,8 @@ TRIES = 3
 REMEMBERED_WORDS = 100_000
 #: Bytes of one Arrow batch: a worker holds its texts, their shingles and the stored sets at the same time.
 BATCH_BYTES = 4 * 1024 * 1024
-#: Bytes kept of each shingle's hash.
-HASH_BYTES = 6
+#: Bytes stored as they are of each shingle's hash; the one above them is stored in little more than a bit.
+HASH_BYTES = 5
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(0, 2**63, (MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,6 +104,27 @@ def estimate(a: str, b: str) -> Column:
     return F.expr(f"({equal} - {2.0**-LOW_BITS}D) / {1 - 2.0**-LOW_BITS}D")
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted hashes: five bytes each, then their rising first bytes as a bitmap.
+
+    In the bitmap, the hash at place i with first byte b sets bit i + b.
+    """
+    first = np.zeros(len(shingles) + 256, np.uint8)
+    first[np.arange(len(shingles)) + (shingles >> np.uint64(56)).astype(np.int64)] = 1
+    rest = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 7 - HASH_BYTES:7]
+    return rest.tobytes() + np.packbits(first).tobytes()
+
+
+def hashes(data: bytes) -> np.ndarray:
+    """The hashes of a ``packed`` shingle set, in ascending order."""
+    n = (len(data) - 32) * 8 // (8 * HASH_BYTES + 1)
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8, n * HASH_BYTES).reshape(-1, HASH_BYTES)
+    first = np.unpackbits(np.frombuffer(data, np.uint8, offset=n * HASH_BYTES))
+    out[:, HASH_BYTES] = np.flatnonzero(first) - np.arange(n)
+    return out.view("<i8").ravel()
+
+
 def describe(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles and node of every row; bands, signature and shingles with a node's first row of each task."""
 
@@ -123,8 +144,7 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
                     continue
                 seen.add(node)
                 minima = minima_of(shingles)
-                short = shingles.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-                rows.append((len(shingles), node, band_keys(minima), low_bit_planes(minima), short))
+                rows.append((len(shingles), node, band_keys(minima), low_bit_planes(minima), packed(shingles)))
             kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -135,13 +155,6 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, text_key long, n_shingles long, node binary, bands array<long>, signature array<long>, shingles binary")
 
 
-def hashes(data: bytes) -> np.ndarray:
-    """The hashes of a stored shingle set."""
-    out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-    return out.view(np.int64).ravel()
-
-
 def rare_shingle_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, root, shingles) with different roots that can be ``percent`` percent similar.
 

@@ -16,7 +16,7 @@ from ridewise.llm.bit_sliced_search import top_inner_products
 from ridewise.llm.boosted_quality import fit_quality, score_quality
 from ridewise.llm.license_scan import scan_licenses
 from ridewise.llm.linear_language import fit_languages, identify_languages
-from ridewise.llm.near_duplicates import near_duplicates
+from ridewise.llm.near_duplicates import hashes, near_duplicates, packed
 from ridewise.llm.packing import cut_documents, pack_pieces
 from ridewise.llm.permutation_search import nearest_neighbours
 from ridewise.llm.piece_encoding import encode_and_decode
@@ -71,6 +71,15 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_shingle_sets_are_stored_whole_in_less_than_six_bytes_a_hash():
+    random = np.random.default_rng(7)
+    for n in (1, 2, 7, 8, 9, 500, 5000):
+        found = np.unique(random.integers(0, 2**64, n, np.uint64))
+        assert hashes(packed(found)).tolist() == (found >> np.uint64(16)).tolist()
+    assert hashes(packed(np.array([0, 2**64 - 1], np.uint64))).tolist() == [0, 2**48 - 1]
+    assert len(packed(found)) < 5.2 * len(found)
+
+
 def test_near_duplicates_of_odd_rows(docs):
     found = near_duplicates(docs).collect()
     assert len(found) == docs.count()
